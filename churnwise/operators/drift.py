@@ -134,3 +134,76 @@ def ks_approx(tagged: DataFrame, features: Sequence[str] = config.FEATURES, accu
         nb.cast("long").alias("baseline_rows"),
         nr.cast("long").alias("recent_rows"),
     )
+
+
+def ks_against_reference(
+    reference: DataFrame,
+    samples: DataFrame,
+    ref_keys: Sequence[str],
+    group_keys: Sequence[str],
+) -> DataFrame:
+    """Exact two-sample KS of many sample groups against one shared reference.
+
+    ``reference`` has ``ref_keys…, value``; ``samples`` has ``ref_keys…,
+    group_keys…, value`` (nulls already removed). Copying the reference into
+    every group would multiply it by the number of groups; instead one sweep
+    over the union of reference and sample points (ordered by value within
+    ``ref_keys``) gives the reference CDF at every sample point. Between two
+    consecutive points of a group its CDF is flat while the reference CDF rises,
+    so ``sup |F_ref − F_grp|`` is attained at a group point or just before one.
+
+    Returns ``ref_keys…, group_keys…, ks_stat, p_value, reference_rows,
+    sample_rows, reference_mean, sample_mean``.
+    """
+    ref_keys, group_keys = list(ref_keys), list(group_keys)
+    all_keys = ref_keys + group_keys
+    ref_counts = reference.groupBy(*ref_keys, "value").agg(F.count(F.lit(1)).alias("rc"))
+    grp_counts = samples.groupBy(*all_keys, "value").agg(F.count(F.lit(1)).alias("gc"))
+
+    # Reference CDF at each sample point: running reference count over the union,
+    # reference rows ordered before sample rows of the same value (inclusive CDF).
+    union = ref_counts.select(
+        *ref_keys, "value", F.lit(0).alias("_kind"), "rc", *[F.lit(None).cast(samples.schema[k].dataType).alias(k) for k in group_keys]
+    ).unionByName(
+        grp_counts.select(*ref_keys, "value", F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("rc"), *group_keys)
+    )
+    # Sample rows add 0 to the sum, so ties among them do not change any running value.
+    swept = running_totals(union, ref_keys, ["value", "_kind"], ["rc"])
+    at_points = swept.where(F.col("_kind") == 1).select(
+        *all_keys, "value", F.col("cum_rc").alias("ref_le"), F.col("total_rc").alias("ref_n")
+    )
+    # Reference count at exactly the value gives the left limit F_ref(x−).
+    at_points = at_points.join(ref_counts, ref_keys + ["value"], "left").withColumn(
+        "ref_lt", F.col("ref_le") - F.coalesce(F.col("rc"), F.lit(0))
+    )
+    grp_ranked = running_totals(grp_counts, all_keys, ["value"], ["gc"])
+    pts = grp_ranked.join(at_points, all_keys + ["value"], "inner")
+    n = F.col("ref_n").cast("decimal(38,0)")
+    m = F.col("total_gc").cast("decimal(38,0)")
+    le = F.col("ref_le").cast("decimal(38,0)")
+    lt = F.col("ref_lt").cast("decimal(38,0)")
+    g_le = F.col("cum_gc").cast("decimal(38,0)")
+    g_lt = (F.col("cum_gc") - F.col("gc")).cast("decimal(38,0)")
+    gap = F.greatest(F.abs(le * m - g_le * n), F.abs(lt * m - g_lt * n))
+    per_group = pts.groupBy(*all_keys).agg(
+        F.max(gap).alias("_gap"),
+        F.max("ref_n").alias("reference_rows"),
+        F.max("total_gc").alias("sample_rows"),
+    )
+    ref_stats = reference.groupBy(*ref_keys).agg(
+        F.avg("value").alias("reference_mean"), F.count(F.lit(1)).alias("_rn")
+    )
+    grp_means = samples.groupBy(*all_keys).agg(F.avg("value").alias("sample_mean"))
+    out = grp_means.join(per_group, all_keys, "left").join(ref_stats, ref_keys, "left")
+    rn = F.coalesce(F.col("_rn"), F.lit(0))
+    sn = F.col("sample_rows")
+    d = F.when((rn > 0) & (sn > 0), F.col("_gap").cast("double") / (rn.cast("double") * sn.cast("double")))
+    return out.select(
+        *all_keys,
+        d.alias("ks_stat"),
+        ks_pvalue(d, rn, sn).alias("p_value"),
+        rn.cast("long").alias("reference_rows"),
+        sn.cast("long").alias("sample_rows"),
+        "reference_mean",
+        "sample_mean",
+    )
