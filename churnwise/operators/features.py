@@ -59,9 +59,9 @@ def ticket_counts(tickets: DataFrame) -> DataFrame:
     )
 
 
-def latest_order_date(orders: DataFrame) -> DataFrame:
-    """One-row frame with ``snapshot_date`` = latest order date over all orders."""
-    return orders.agg(F.max("order_date").alias("snapshot_date"))
+def latest_order_date(orders: DataFrame) -> Column:
+    """Scalar subquery: the latest order date over all orders."""
+    return orders.agg(F.max("order_date")).scalar()
 
 
 def recency_days(last_order_date: Column, snapshot: Column) -> Column:
@@ -77,11 +77,8 @@ def order_recency(orders: DataFrame, tickets: DataFrame, as_of: _dt.date | str |
     aggs = order_aggregates(orders).select("customer_id", "last_order_date")
     ids = tickets.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     people = aggs.join(ids, "customer_id", "full")
-    if as_of is None:
-        # One row, so broadcasting it is free of size risk.
-        people = people.crossJoin(F.broadcast(latest_order_date(orders)))
-    else:
-        people = people.withColumn("snapshot_date", _date(as_of))
+    snapshot = latest_order_date(orders) if as_of is None else _date(as_of)
+    people = people.withColumn("snapshot_date", snapshot)
     return people.select(
         "customer_id",
         "last_order_date",
@@ -117,11 +114,7 @@ def customer_features(
     o = as_of_filter(orders, "order_date", as_of)
     t = as_of_filter(tickets, "ticket_date", as_of)
     order_aggs = order_aggregates(o)
-    if as_of is None:
-        order_aggs = order_aggs.crossJoin(F.broadcast(latest_order_date(orders)))
-        snapshot = F.col("snapshot_date")
-    else:
-        snapshot = _date(as_of)
+    snapshot = latest_order_date(orders) if as_of is None else _date(as_of)
     features = _combine(order_aggs, ticket_counts(t), recency_days(F.col("last_order_date"), snapshot))
     return restrict_to_cohort(features, ids)
 

@@ -199,15 +199,12 @@ def retrain_triggers(
     drop_limit: float = config.METRIC_DROP_ALERT,
 ) -> DataFrame:
     """Weekly retrain decision from label shift, AUC / PR-AUC drops and persistent drift alerts."""
-    train_rate = labels.where(F.col("split") == "train").agg(
-        F.avg(F.col("churn_next_60d").cast("double")).alias("train_label_rate")
+    train_rate = labels.where(F.col("split") == "train").agg(F.avg(F.col("churn_next_60d").cast("double"))).scalar()
+    first_auc = quality.agg(F.min_by("roc_auc", "week_start")).scalar()
+    first_ap = quality.agg(F.min_by("average_precision", "week_start")).scalar()
+    staged = quality.select(
+        "*", train_rate.alias("train_label_rate"), first_auc.alias("first_auc"), first_ap.alias("first_ap")
     )
-    first = quality.agg(
-        F.min_by("roc_auc", "week_start").alias("first_auc"),
-        F.min_by("average_precision", "week_start").alias("first_ap"),
-    )
-    # Both are one-row tables.
-    staged = quality.crossJoin(F.broadcast(train_rate)).crossJoin(F.broadcast(first))
     staged = staged.join(drift_persistence(alerts), "week_start", "left")
     label_shift = F.coalesce(
         F.abs(F.col("label_rate") - F.col("train_label_rate")) / F.col("train_label_rate") > F.lit(shift_limit),

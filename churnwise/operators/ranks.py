@@ -23,9 +23,8 @@ def _quantile_buckets(df: DataFrame, keys: list[str], order_col: str, buckets: i
     if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    agg_cols = [F.percentile_approx(F.col(order_col), probs, 10 * buckets).alias("_bounds")]
-    bounds = df.groupBy(*keys).agg(*agg_cols) if keys else df.agg(*agg_cols)
-    tagged = df.join(bounds, keys, "inner") if keys else df.crossJoin(F.broadcast(bounds))
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(F.col(order_col), probs, 10 * buckets).alias("_bounds"))
+    tagged = df.join(bounds, keys, "inner")
     value = F.col(order_col)
     return tagged.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < value))).drop("_bounds")
 
@@ -47,6 +46,11 @@ def running_totals(
     """
     keys = list(keys)
     order_cols = list(order_cols)
+    if not keys:
+        # A constant key keeps one code path; the per-key tables then hold one group.
+        return running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_cols, value_cols, buckets, bucket).drop(
+            "_all"
+        )
     if bucket is not None:
         tagged = df.withColumn("_bucket", bucket)
     else:
@@ -89,6 +93,10 @@ def exact_percentiles(
     are picked in one aggregation. Nulls in ``value_col`` are ignored.
     """
     keys = list(keys)
+    if not keys:
+        return exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, buckets).drop(
+            "_all"
+        )
     counts = df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(counts, keys, [value_col], ["_c"], buckets=buckets)
     first = F.col("cum__c") - F.col("_c")  # 0-based index of the value's first copy
