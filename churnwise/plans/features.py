@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import features as feat
 from churnwise.plans.common import SNAPSHOT, output_dir, table, written
+from churnwise.sources import storage
 from churnwise.sources.files import write_features
 
 
@@ -96,7 +97,7 @@ def build_cohort_files(spark: SparkSession, base_dir: str, path: str) -> bool:
     column, or either cohort is missing.
     """
     baseline, recent = os.path.join(path, "baseline"), os.path.join(path, "recent")
-    if os.path.exists(baseline) and os.path.exists(recent):
+    if storage.exists(spark, baseline) and storage.exists(spark, recent):
         return True
     frames = {}
     for name, needed in REQUIRED_INPUTS.items():

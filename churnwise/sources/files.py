@@ -14,9 +14,9 @@ def read_csv(
     required: bool = True,
 ) -> DataFrame | None:
     """Header CSV scan with a declared schema; an absent optional file gives None."""
-    import os
+    from churnwise.sources import storage
 
-    if not os.path.exists(path) and not required:
+    if not required and not storage.exists(spark, path):
         return None
     reader = spark.read.option("header", "true")
     if schema is not None:
