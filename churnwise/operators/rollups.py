@@ -197,3 +197,22 @@ def campaign_outcomes(events: DataFrame, dedupe: bool = True) -> DataFrame:
         "risk_level", outcome_key(F.col("risk_level"))
     )
     return keyed.groupBy("campaign_id", "risk_level").agg(*outcome_aggs())
+
+
+def daily_outcomes(events: DataFrame, allowance_hours: int = 48) -> DataFrame:
+    """Daily outcome rows over events that arrived within the allowance after their UTC day ended.
+
+    The batch form of the daily outcome stream: first deliveries, valid events,
+    keys as in :func:`campaign_outcomes`.
+    """
+    deadline = F.date_trunc("day", F.col("event_time")) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
+    first = first_deliveries(events).where(F.col("ingested_at") <= deadline).where(valid_outcome())
+    keyed = first.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
+        "risk_level", outcome_key(F.col("risk_level"))
+    )
+    return keyed.groupBy(F.to_date("event_time").alias("day"), "campaign_id", "risk_level").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("conversion")).alias("conversions"),
+        F.coalesce(F.sum("interaction_count"), F.lit(0)).cast("long").alias("interactions"),
+        F.coalesce(F.sum("revenue_retention"), F.lit(0.0)).alias("revenue_sum"),
+    )

@@ -76,3 +76,15 @@ def session_table(events: DataFrame, **kwargs) -> DataFrame:
         "customer_id", "session_start", "session_end", "events", "product_views", "cart_adds", "purchases",
         ((F.col("cart_adds") > 0) & (F.col("purchases") == 0)).alias("abandoned_cart"),
     )
+
+
+def usable_events(events: DataFrame, lateness_hours: int = 24) -> DataFrame:
+    """Identified events whose first delivery arrived within ``lateness_hours`` of the event."""
+    first = (
+        events.where(F.col("customer_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.min_by(F.struct(*events.columns), F.col("ingested_at")).alias("_e"))
+        .select("_e.*")
+    )
+    on_time = first.where(F.col("ingested_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    return on_time.withColumn("event_type", F.lower(F.trim(F.col("event_type"))))
