@@ -75,7 +75,7 @@ def accepted_batches(requests: DataFrame) -> DataFrame:
     The check runs over the parsed array inside the request row (a higher-order
     function), so rejecting a whole batch needs no shuffle.
     """
-    posted = requests.where((F.col("method") == "POST") & (F.col("path") == "/batch_predict"))
+    posted = V.spread_for_parsing(requests.where((F.col("method") == "POST") & (F.col("path") == "/batch_predict")))
     v = R.parse_json(F.col("body"))
     elements = F.try_variant_get(v, "$", "array<variant>")
     ok = F.coalesce(
@@ -90,12 +90,12 @@ def batch_records(requests: DataFrame) -> DataFrame:
     """Typed records of accepted batches: ``request_id, position`` and the five features."""
     batches = accepted_batches(requests)
     exploded = batches.select("request_id", F.posexplode("_records").alias("position", "_rec"))
-    cols = V.feature_record_columns(F.col("_rec"))
-    return exploded.select(
+    typed = V.type_feature_records(exploded, "_rec")
+    return typed.select(
         "request_id",
         F.col("position").cast("int").alias("position"),
-        cols["customer_id"].alias("customer_id"),
-        *[cols[n].alias(n) for n in config.FEATURES],
+        F.col("_cid").alias("customer_id"),
+        *[F.col(f"_typed_{n}").alias(n) for n in config.FEATURES],
     )
 
 
