@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnwise import config
 from churnwise.functions.stats import ks_pvalue
 from churnwise.operators.ranks import running_totals
+from churnwise.session import materialize
 
 BASELINE = "baseline"
 RECENT = "recent"
@@ -157,8 +158,8 @@ def ks_against_reference(
     """
     ref_keys, group_keys = list(ref_keys), list(group_keys)
     all_keys = ref_keys + group_keys
-    ref_counts = reference.groupBy(*ref_keys, "value").agg(F.count(F.lit(1)).alias("rc"))
-    grp_counts = samples.groupBy(*all_keys, "value").agg(F.count(F.lit(1)).alias("gc"))
+    ref_counts = materialize(reference.groupBy(*ref_keys, "value").agg(F.count(F.lit(1)).alias("rc")))
+    grp_counts = materialize(samples.groupBy(*all_keys, "value").agg(F.count(F.lit(1)).alias("gc")))
 
     # Reference CDF at each sample point: running reference count over the union,
     # reference rows ordered before sample rows of the same value (inclusive CDF).
@@ -190,10 +191,10 @@ def ks_against_reference(
         F.max("ref_n").alias("reference_rows"),
         F.max("total_gc").alias("sample_rows"),
     )
-    ref_stats = reference.groupBy(*ref_keys).agg(
-        F.avg("value").alias("reference_mean"), F.count(F.lit(1)).alias("_rn")
+    ref_stats = ref_counts.groupBy(*ref_keys).agg(
+        (F.sum(F.col("value") * F.col("rc")) / F.sum("rc")).alias("reference_mean"), F.sum("rc").alias("_rn")
     )
-    grp_means = samples.groupBy(*all_keys).agg(F.avg("value").alias("sample_mean"))
+    grp_means = grp_counts.groupBy(*all_keys).agg((F.sum(F.col("value") * F.col("gc")) / F.sum("gc")).alias("sample_mean"))
     out = grp_means.join(per_group, all_keys, "left").join(ref_stats, ref_keys, "left")
     rn = F.coalesce(F.col("_rn"), F.lit(0))
     sn = F.col("sample_rows")

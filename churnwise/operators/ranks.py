@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -51,6 +53,8 @@ def running_totals(
         return running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_cols, value_cols, buckets, bucket).drop(
             "_all"
         )
+    # The input feeds the bounds, the per-bucket totals and the final window.
+    df = materialize(df)
     if bucket is not None:
         tagged = df.withColumn("_bucket", bucket)
     else:

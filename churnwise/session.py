@@ -53,3 +53,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` in the shared folder; later reads start from it, not from lineage.
+
+    Used where one intermediate table feeds several branches of a plan, so its
+    inputs are computed once and survive the loss of any executor.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_root(df.sparkSession), "checkpoints"))
+    return df.checkpoint(eager=True)
