@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnwise import config
 from churnwise.functions.stats import safe_ratio
 from churnwise.operators.ranks import exact_percentiles
-from churnwise.operators.sessions import clean_events, session_table
+from churnwise.operators.sessions import assign_sessions, clean_events
 
 
 def _day_after(snapshot: _dt.date) -> _dt.datetime:
@@ -24,14 +24,12 @@ def _day_after(snapshot: _dt.date) -> _dt.datetime:
     return _dt.datetime(nxt.year, nxt.month, nxt.day)
 
 
-def rfm_features(customers: DataFrame, orders: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT,
-                 days: int = 180) -> DataFrame:
-    """Recency and, over ``(snapshot − days, snapshot]``, frequency, spend, return rate, discount, rating, categories."""
+def rfm_aggregates(orders: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT, days: int = 180) -> DataFrame:
+    """Per customer with orders up to the snapshot: last order date and the window aggregates."""
     snap = F.lit(snapshot)
-    start = F.date_sub(snap, days)
     upto = orders.where((F.col("order_date") <= snap) & F.col("customer_id").isNotNull())
-    inw = F.col("order_date") > start
-    aggs = upto.groupBy("customer_id").agg(
+    inw = F.col("order_date") > F.date_sub(snap, days)
+    return upto.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count_if(inw).alias("frequency_180d"),
         F.sum(F.when(inw, F.col("gross_amount"))).alias("_money"),
@@ -40,37 +38,53 @@ def rfm_features(customers: DataFrame, orders: DataFrame, snapshot: _dt.date = c
         F.avg(F.when(inw, F.col("rating").cast("double"))).alias("avg_rating_180d"),
         F.count_distinct(F.when(inw, F.col("category"))).alias("category_diversity_180d"),
     )
-    j = customers.select("customer_id").join(aggs, "customer_id", "left")
-    return j.select(
-        "customer_id",
-        F.coalesce(F.datediff(snap, F.col("_last")), F.lit(config.NO_ORDER_RECENCY)).cast("int").alias("recency_days"),
+
+
+def rfm_columns(snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> list:
+    """Final RFM columns (with defaults) over a customer frame left-joined to :func:`rfm_aggregates`."""
+    return [
+        F.coalesce(F.datediff(F.lit(snapshot), F.col("_last")), F.lit(config.NO_ORDER_RECENCY)).cast("int")
+        .alias("recency_days"),
         F.coalesce(F.col("frequency_180d"), F.lit(0)).cast("long").alias("frequency_180d"),
         F.coalesce(F.col("_money"), F.lit(0.0)).alias("monetary_180d"),
-        "return_rate_180d",
-        "avg_discount_pct_180d",
-        "avg_rating_180d",
+        F.col("return_rate_180d"),
+        F.col("avg_discount_pct_180d"),
+        F.col("avg_rating_180d"),
         F.coalesce(F.col("category_diversity_180d"), F.lit(0)).cast("long").alias("category_diversity_180d"),
-    )
+    ]
 
 
-def support_features(customers: DataFrame, tickets: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT,
-                     days: int = 90) -> DataFrame:
-    """Over ``(snapshot − days, snapshot]``: ticket count, negative-sentiment share, mean resolution hours."""
+def rfm_features(customers: DataFrame, orders: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT,
+                 days: int = 180) -> DataFrame:
+    """Recency and, over ``(snapshot − days, snapshot]``, frequency, spend, return rate, discount, rating, categories."""
+    j = customers.select("customer_id").join(rfm_aggregates(orders, snapshot, days), "customer_id", "left")
+    return j.select("customer_id", *rfm_columns(snapshot))
+
+
+def support_aggregates(tickets: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT, days: int = 90) -> DataFrame:
     snap = F.lit(snapshot)
     win = tickets.where((F.col("ticket_date") <= snap) & (F.col("ticket_date") > F.date_sub(snap, days)))
-    aggs = win.groupBy("customer_id").agg(
+    return win.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("ticket_count_90d"),
         F.count_if(F.col("sentiment_score") < 0).alias("_neg"),
         F.count(F.col("sentiment_score")).alias("_known"),
         F.avg("resolution_hours").alias("_res"),
     )
-    j = customers.select("customer_id").join(aggs, "customer_id", "left")
-    return j.select(
-        "customer_id",
+
+
+def support_columns() -> list:
+    return [
         F.coalesce(F.col("ticket_count_90d"), F.lit(0)).cast("long").alias("ticket_count_90d"),
         safe_ratio(F.col("_neg"), F.col("_known")).alias("negative_ticket_rate_90d"),
         F.coalesce(F.col("_res"), F.lit(0.0)).alias("avg_resolution_hours_90d"),
-    )
+    ]
+
+
+def support_features(customers: DataFrame, tickets: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT,
+                     days: int = 90) -> DataFrame:
+    """Over ``(snapshot − days, snapshot]``: ticket count, negative-sentiment share, mean resolution hours."""
+    j = customers.select("customer_id").join(support_aggregates(tickets, snapshot, days), "customer_id", "left")
+    return j.select("customer_id", *support_columns())
 
 
 WEB_COUNTS = {
@@ -80,42 +94,49 @@ WEB_COUNTS = {
     "email_opens_30d": "email_open",
     "campaign_clicks_30d": "campaign_click",
 }
+WEB_COLUMNS = ("sessions_30d", "product_views_30d", "cart_adds_30d", "wishlist_adds_30d", "abandoned_carts_30d",
+               "email_opens_30d", "campaign_clicks_30d")
 
 
-def web_activity(customers: DataFrame, events: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT,
-                 days: int = 30) -> DataFrame:
-    """Sessions, activity counts, abandoned carts and days since last visit over the days ending on the snapshot."""
+def web_aggregates(events: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT, days: int = 30) -> DataFrame:
+    """Per customer: sessions, activity counts and abandoned carts in the window, and the last visit.
+
+    Events before the end of the snapshot day are de-duplicated once; the window
+    slice yields sessions and counts (counts are summed from per-session counts)
+    and the whole set yields the last visit.
+    """
     end = _day_after(snapshot)
     start = end - _dt.timedelta(days=days)
     clean = clean_events(events.where(F.col("event_time") < F.lit(end)))
-    window_events = clean.where(F.col("event_time") >= F.lit(start))
-    sessions = session_table(window_events)
-    per_session = sessions.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("sessions_30d"),
-        F.count_if(F.col("abandoned_cart")).alias("abandoned_carts_30d"),
-    )
+    tagged = assign_sessions(clean.where(F.col("event_time") >= F.lit(start)))
     t = F.col("event_type")
-    counts = window_events.groupBy("customer_id").agg(
-        *[F.count_if(t == kind).alias(name) for name, kind in WEB_COUNTS.items()]
+    kinds = dict(WEB_COUNTS, _purchases="purchase")
+    per_session = tagged.groupBy("customer_id", "session_no").agg(
+        *[F.count_if(t == kind).alias(name) for name, kind in kinds.items()]
     )
-    last = clean.groupBy("customer_id").agg(F.max("event_time").alias("_last"))
-    j = (
-        customers.select("customer_id")
-        .join(per_session, "customer_id", "left")
-        .join(counts, "customer_id", "left")
-        .join(last, "customer_id", "left")
+    activity = per_session.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sessions_30d"),
+        F.count_if((F.col("cart_adds_30d") > 0) & (F.col("_purchases") == 0)).alias("abandoned_carts_30d"),
+        *[F.sum(name).alias(name) for name in WEB_COUNTS],
     )
+    last = clean.groupBy("customer_id").agg(F.max("event_time").alias("_last_visit"))
+    return last.join(activity, "customer_id", "left")
+
+
+def web_columns(snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> list:
     zero = F.lit(0).cast("long")
-    return j.select(
-        "customer_id",
-        F.coalesce(F.col("sessions_30d"), zero).alias("sessions_30d"),
-        *[F.coalesce(F.col(n), zero).alias(n) for n in ("product_views_30d", "cart_adds_30d", "wishlist_adds_30d")],
-        F.coalesce(F.col("abandoned_carts_30d"), zero).alias("abandoned_carts_30d"),
-        *[F.coalesce(F.col(n), zero).alias(n) for n in ("email_opens_30d", "campaign_clicks_30d")],
-        F.coalesce(F.datediff(F.lit(snapshot), F.to_date("_last")), F.lit(config.NO_ORDER_RECENCY))
+    return [F.coalesce(F.col(n), zero).alias(n) for n in WEB_COLUMNS] + [
+        F.coalesce(F.datediff(F.lit(snapshot), F.to_date("_last_visit")), F.lit(config.NO_ORDER_RECENCY))
         .cast("int")
-        .alias("last_visit_days_ago"),
-    )
+        .alias("last_visit_days_ago")
+    ]
+
+
+def web_activity(customers: DataFrame, events: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT,
+                 days: int = 30) -> DataFrame:
+    """Sessions, activity counts, abandoned carts and days since last visit over the days ending on the snapshot."""
+    j = customers.select("customer_id").join(web_aggregates(events, snapshot, days), "customer_id", "left")
+    return j.select("customer_id", *web_columns(snapshot))
 
 
 def last_intervention(customers: DataFrame, sends: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> DataFrame:
@@ -138,26 +159,25 @@ PROFILE_COLUMNS = ("city_tier", "age_group", "acquisition_channel", "loyalty_tie
 
 def modeling_snapshot(customers: DataFrame, orders: DataFrame, tickets: DataFrame, events: DataFrame,
                       labels: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> DataFrame:
-    """One wide row per customer: profile, tenure, RFM, support and web features, label and split."""
-    rfm = rfm_features(customers, orders, snapshot)
-    sup = support_features(customers, tickets, snapshot)
-    web = web_activity(customers, events, snapshot)
-    lab = labels.select("customer_id", "churn_next_60d", "split")
-    base = customers.select(
-        "customer_id", F.lit(snapshot).alias("snapshot_date"), *PROFILE_COLUMNS,
-        F.datediff(F.lit(snapshot), F.col("signup_date")).cast("int").alias("days_since_signup"),
+    """One wide row per customer: profile, tenure, RFM, support and web features, label and split.
+
+    Each feature family is aggregated per customer and joined to the customer
+    universe once; all sides are hash-partitioned on ``customer_id``.
+    """
+    lab = labels.select("customer_id", F.col("churn_next_60d").cast("int").alias("churn_next_60d"), "split")
+    j = (
+        customers.join(rfm_aggregates(orders, snapshot), "customer_id", "left")
+        .join(support_aggregates(tickets, snapshot), "customer_id", "left")
+        .join(web_aggregates(events, snapshot), "customer_id", "left")
+        .join(lab, "customer_id", "left")
     )
-    j = base.join(rfm, "customer_id", "left").join(sup, "customer_id", "left").join(web, "customer_id", "left")
-    j = j.join(lab, "customer_id", "left")
     return j.select(
-        "customer_id", "snapshot_date", *PROFILE_COLUMNS,
-        "recency_days", "frequency_180d", "monetary_180d", "return_rate_180d", "avg_discount_pct_180d",
-        "avg_rating_180d", "category_diversity_180d",
-        "ticket_count_90d", "negative_ticket_rate_90d", "avg_resolution_hours_90d",
-        "days_since_signup",
-        "sessions_30d", "product_views_30d", "cart_adds_30d", "wishlist_adds_30d", "abandoned_carts_30d",
-        "email_opens_30d", "campaign_clicks_30d", "last_visit_days_ago",
-        F.col("churn_next_60d").cast("int").alias("churn_next_60d"), "split",
+        "customer_id", F.lit(snapshot).alias("snapshot_date"), *PROFILE_COLUMNS,
+        *rfm_columns(snapshot),
+        *support_columns(),
+        F.datediff(F.lit(snapshot), F.col("signup_date")).cast("int").alias("days_since_signup"),
+        *web_columns(snapshot),
+        "churn_next_60d", "split",
     )
 
 
