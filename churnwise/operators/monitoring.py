@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnwise import config
 from churnwise.functions import time as T
 from churnwise.functions.stats import safe_ratio
+from churnwise.operators.drift import ks_against_reference
 from churnwise.operators.evaluation import rank_metrics
 from churnwise.operators.ranks import exact_percentiles
 from churnwise.operators.rollups import first_deliveries, valid_outcome
@@ -121,6 +122,119 @@ def retention_review(
     )
 
 
+def campaign_uplift(events: DataFrame, sends: DataFrame) -> DataFrame:
+    """Treated versus control conversion, churn and retained revenue per campaign type and risk tier.
+
+    Outcome events are de-duplicated by id and invalid ones dropped, as in the
+    outcome rollup. The campaign type comes from the sends table; an event whose
+    campaign is null, empty or never sent falls under type ``unknown``, and a
+    null or empty risk level under ``unknown``. Events are first reduced to
+    additive partial counts per ``(campaign_id, risk_level)``, so the join to the
+    campaign list and the final shuffle carry one row per campaign and tier,
+    however many events one campaign holds.
+    """
+    e = first_deliveries(events).where(valid_outcome())
+    treated, control = ~F.col("is_control"), F.col("is_control")
+    rev = F.col("revenue_retention")
+    partial = e.select(
+        F.nullif(F.trim(F.col("campaign_id")), F.lit("")).alias("campaign_id"),
+        F.coalesce(F.nullif(F.lower(F.trim(F.col("risk_level"))), F.lit("")), F.lit("unknown")).alias("risk_level"),
+        "is_control", "conversion", "churned", "revenue_retention",
+    ).groupBy("campaign_id", "risk_level").agg(
+        F.count_if(treated).alias("treated_events"),
+        F.count_if(control).alias("control_events"),
+        F.count_if(treated & F.col("conversion")).alias("t_conv"),
+        F.count_if(control & F.col("conversion")).alias("c_conv"),
+        F.count_if(treated & F.col("churned").isNotNull()).alias("t_known"),
+        F.count_if(control & F.col("churned").isNotNull()).alias("c_known"),
+        F.count_if(treated & F.col("churned")).alias("t_churn"),
+        F.count_if(control & F.col("churned")).alias("c_churn"),
+        F.sum(F.when(treated, rev)).alias("t_rev"),
+        F.count(F.when(treated, rev)).alias("t_rev_n"),
+        F.sum(F.when(control, rev)).alias("c_rev"),
+        F.count(F.when(control, rev)).alias("c_rev_n"),
+    )
+    # One type per campaign id; a conflicting second type cannot multiply events.
+    campaigns = sends.groupBy(F.trim(F.col("campaign_id")).alias("campaign_id")).agg(
+        F.min("campaign_type").alias("campaign_type")
+    )
+    sums = ["treated_events", "control_events", "t_conv", "c_conv", "t_known", "c_known",
+            "t_churn", "c_churn", "t_rev", "t_rev_n", "c_rev", "c_rev_n"]
+    by_type = partial.join(campaigns, "campaign_id", "left").groupBy(
+        F.coalesce(F.col("campaign_type"), F.lit("unknown")).alias("campaign_type"), "risk_level"
+    ).agg(*[F.sum(c).alias(c) for c in sums])
+    t_conv = safe_ratio(F.col("t_conv"), F.col("treated_events"), None)
+    c_conv = safe_ratio(F.col("c_conv"), F.col("control_events"), None)
+    t_churn = safe_ratio(F.col("t_churn"), F.col("t_known"), None)
+    c_churn = safe_ratio(F.col("c_churn"), F.col("c_known"), None)
+    t_rev = safe_ratio(F.col("t_rev"), F.col("t_rev_n"), None)
+    c_rev = safe_ratio(F.col("c_rev"), F.col("c_rev_n"), None)
+    return by_type.select(
+        "campaign_type",
+        "risk_level",
+        F.col("treated_events").cast("long").alias("treated_events"),
+        F.col("control_events").cast("long").alias("control_events"),
+        t_conv.alias("treated_conversion_rate"),
+        c_conv.alias("control_conversion_rate"),
+        (t_conv - c_conv).alias("conversion_uplift"),
+        t_churn.alias("treated_churn_rate"),
+        c_churn.alias("control_churn_rate"),
+        (c_churn - t_churn).alias("churn_reduction"),
+        t_rev.alias("treated_mean_revenue"),
+        c_rev.alias("control_mean_revenue"),
+        F.when(c_rev != 0, t_rev / c_rev - F.lit(1.0)).alias("revenue_lift"),
+    )
+
+
+def score_drift_by_segment(
+    predictions: DataFrame, profiles: DataFrame, baseline_month: _dt.date | None = None
+) -> DataFrame:
+    """Monthly KS drift of served churn probabilities within each city tier and loyalty tier.
+
+    Each prediction takes its customer's segment: city tier lower-cased and
+    trimmed, loyalty tier ``none`` when the customer is not enrolled. Ids are
+    matched after trimming and upper-casing, as the service logs them as sent;
+    predictions whose id has no profile form the ``unknown`` segment instead of
+    being dropped. Every later month of a segment is compared with the same
+    segment's probabilities in the baseline month (by default the first month
+    in the log), so a shift confined to one segment is not averaged away. A
+    segment without baseline predictions gets a null statistic.
+    """
+    segs = profiles.select(
+        "customer_id",
+        F.lower(F.trim(F.col("city_tier"))).alias("city_tier"),
+        F.coalesce(F.col("loyalty_tier"), F.lit("none")).alias("loyalty_tier"),
+    )
+    preds = predictions.where(F.col("churn_probability").isNotNull()).select(
+        F.upper(F.trim(F.col("customer_id"))).alias("customer_id"),
+        T.month_start(F.col("predicted_at")).alias("month"),
+        F.col("churn_probability").alias("value"),
+    )
+    if baseline_month is None:
+        baseline_month = preds.agg(F.min("month")).scalar()
+    keyed = preds.join(segs, "customer_id", "left").select(
+        F.coalesce(F.col("city_tier"), F.lit("unknown")).alias("city_tier"),
+        F.coalesce(F.col("loyalty_tier"), F.lit("unknown")).alias("loyalty_tier"),
+        "month",
+        "value",
+    )
+    keys = ["city_tier", "loyalty_tier"]
+    reference = keyed.where(F.col("month") == F.lit(baseline_month)).select(*keys, "value")
+    later = keyed.where(F.col("month") > F.lit(baseline_month))
+    ks = ks_against_reference(reference, later, keys, ["month"])
+    return ks.select(
+        *keys,
+        "month",
+        F.col("sample_rows").alias("predictions"),
+        F.col("sample_mean").alias("mean_probability"),
+        F.col("reference_rows").alias("baseline_predictions"),
+        F.col("reference_mean").alias("baseline_mean"),
+        "ks_stat",
+        "p_value",
+        F.coalesce(F.col("ks_stat") > F.lit(config.DRIFT_KS_ALERT), F.lit(False)).alias("ks_alert"),
+    )
+
+
 def service_health(
     log: DataFrame,
     error_limit: float = config.ERROR_5XX_ALERT,

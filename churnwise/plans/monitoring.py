@@ -118,3 +118,13 @@ def probability_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFram
         "predictions",
         "value",
     )
+
+
+def campaign_uplift_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Treated versus control conversion and churn per campaign type and risk tier, whole history."""
+    return mon.campaign_uplift(table(spark, base_dir, "outcome_events"), table(spark, base_dir, "campaign_sends"))
+
+
+def churn_score_drift_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly KS drift of served churn probabilities per city tier and loyalty tier against the first month."""
+    return mon.score_drift_by_segment(table(spark, base_dir, "prediction_log"), table(spark, base_dir, "customer_profiles"))

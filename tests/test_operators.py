@@ -233,3 +233,57 @@ def test_score_batch_keeps_duplicates_and_order(spark):
                                   "recency_days double, support_ticket_count long")
     assert sc.score_batch(feats).count() == 2
     assert sc.score_batch(feats.limit(0)).count() == 0
+
+
+def test_campaign_uplift_by_type_and_tier(spark):
+    ts = dt.datetime(2025, 7, 1)
+    later = ts + dt.timedelta(hours=2)
+    schema = ("event_id long, event_time timestamp, ingested_at timestamp, campaign_id string, risk_level string, "
+              "interaction_count long, conversion boolean, revenue_retention double, is_control boolean, "
+              "churned boolean")
+    rows = [
+        (1, ts, ts, "CMP-1", " High", 1, True, 10.0, False, False),
+        (1, ts, later, "CMP-1", " High", 1, True, 10.0, False, False),   # redelivery: counted once
+        (2, ts, ts, "CMP-1 ", "high", 1, False, 30.0, False, True),       # padded id still matches
+        (3, ts, ts, "CMP-1", "high", 1, False, 20.0, True, None),         # control, churn not yet known
+        (4, ts, ts, "CMP-1", "high", 1, True, 5.0, True, True),
+        (5, ts, ts, "CMP-1", "high", -1, True, 5.0, False, False),        # invalid: negative count
+        (6, ts, ts, "", None, 0, False, 0.0, False, None),                # empty campaign, no tier
+        (7, ts, ts, "CMP-X", "low", 0, True, 1.0, False, False),          # never sent
+    ]
+    events = spark.createDataFrame(rows, schema)
+    sends = spark.createDataFrame([(1, "CMP-1", "welcome_offer"), (2, "CMP-1", "welcome_offer")],
+                                  "send_id long, campaign_id string, campaign_type string")
+    out = {(r.campaign_type, r.risk_level): r for r in mon.campaign_uplift(events, sends).collect()}
+    assert set(out) == {("welcome_offer", "high"), ("unknown", "unknown"), ("unknown", "low")}
+    hi = out[("welcome_offer", "high")]
+    assert (hi.treated_events, hi.control_events) == (2, 2)
+    assert hi.treated_conversion_rate == 0.5 and hi.control_conversion_rate == 0.5 and hi.conversion_uplift == 0.0
+    assert hi.treated_churn_rate == 0.5 and hi.control_churn_rate == 1.0 and hi.churn_reduction == 0.5
+    assert hi.treated_mean_revenue == 20.0 and hi.control_mean_revenue == 12.5
+    assert abs(hi.revenue_lift - 0.6) < 1e-12
+    unk = out[("unknown", "unknown")]
+    assert unk.treated_events == 1 and unk.control_events == 0 and unk.control_conversion_rate is None
+
+
+def test_score_drift_by_segment_matches_pairwise_and_keeps_unknown_ids(spark):
+    profiles = spark.createDataFrame(
+        [("CUST1", " Tier 1", "Gold"), ("CUST2", "tier 1", "Gold"), ("CUST3", "Tier 2", None)],
+        "customer_id string, city_tier string, loyalty_tier string")
+    jul, aug = dt.datetime(2025, 7, 5), dt.datetime(2025, 8, 5)
+    rows = [("CUST1", jul, 0.1), ("cust2 ", jul, 0.2), ("CUST1", jul, 0.3),
+            ("CUST2", aug, 0.25), ("CUST1", aug, 0.9), ("CUST1", aug, 0.9),
+            ("CUST3", aug, 0.5),                      # segment without baseline predictions
+            ("99", jul, 0.4), ("99", aug, 0.6)]       # id with no profile
+    preds = spark.createDataFrame(rows, "customer_id string, predicted_at timestamp, churn_probability double")
+    out = {(r.city_tier, r.loyalty_tier): r for r in mon.score_drift_by_segment(preds, profiles).collect()}
+    assert set(out) == {("tier 1", "Gold"), ("tier 2", "none"), ("unknown", "unknown")}
+    gold = out[("tier 1", "Gold")]
+    assert gold.month == dt.date(2025, 8, 1) and gold.predictions == 3 and gold.baseline_predictions == 3
+    pair = spark.createDataFrame([("f", "baseline", v) for v in (0.1, 0.2, 0.3)]
+                                 + [("f", "recent", v) for v in (0.25, 0.9, 0.9)],
+                                 "feature string, side string, value double")
+    assert abs(gold.ks_stat - dr.ks_statistics(pair).first().ks_stat) < 1e-12
+    none = out[("tier 2", "none")]
+    assert none.ks_stat is None and none.baseline_predictions == 0 and none.ks_alert is False
+    assert out[("unknown", "unknown")].ks_stat == 1.0

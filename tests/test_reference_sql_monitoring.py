@@ -15,6 +15,8 @@ CASES = [
     (pm.weekly_model_quality, "weekly_model_quality"),
     (pm.retrain_triggers, "retrain_triggers"),
     (pm.prediction_drift_monthly, "prediction_drift_monthly"),
+    (pm.campaign_uplift_by_tier, "campaign_uplift_by_tier"),
+    (pm.churn_score_drift_by_segment, "churn_score_drift_by_segment"),
 ]
 
 
