@@ -169,7 +169,7 @@ def ks_against_reference(
         grp_counts.select(*ref_keys, "value", F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("rc"), *group_keys)
     )
     # Sample rows add 0 to the sum, so ties among them do not change any running value.
-    swept = running_totals(union, ref_keys, ["value", "_kind"], ["rc"])
+    swept = running_totals(union, ref_keys, ["value", "_kind"], ["rc"], stored=True)
     at_points = swept.where(F.col("_kind") == 1).select(
         *all_keys, "value", F.col("cum_rc").alias("ref_le"), F.col("total_rc").alias("ref_n")
     )
@@ -177,7 +177,7 @@ def ks_against_reference(
     at_points = at_points.join(ref_counts, ref_keys + ["value"], "left").withColumn(
         "ref_lt", F.col("ref_le") - F.coalesce(F.col("rc"), F.lit(0))
     )
-    grp_ranked = running_totals(grp_counts, all_keys, ["value"], ["gc"])
+    grp_ranked = running_totals(grp_counts, all_keys, ["value"], ["gc"], stored=True)
     pts = grp_ranked.join(at_points, all_keys + ["value"], "inner")
     n = F.col("ref_n").cast("decimal(38,0)")
     m = F.col("total_gc").cast("decimal(38,0)")

@@ -38,6 +38,7 @@ def running_totals(
     value_cols: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     bucket: Column | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in ``order_cols`` order) and ``total_<c>`` per ``keys``.
 
@@ -45,16 +46,19 @@ def running_totals(
     running sum is then a rank-free, exact cumulative total. ``bucket`` may
     supply a bucket expression that is non-decreasing in the order; by default
     buckets come from approximate quantiles of the first order column.
+    ``stored=True`` says the input is already read from stored tables
+    (checkpoints), so it is scanned again rather than checkpointed once more.
     """
     keys = list(keys)
     order_cols = list(order_cols)
     if not keys:
         # A constant key keeps one code path; the per-key tables then hold one group.
-        return running_totals(df.withColumn("_all", F.lit(0)), ["_all"], order_cols, value_cols, buckets, bucket).drop(
-            "_all"
-        )
+        return running_totals(
+            df.withColumn("_all", F.lit(0)), ["_all"], order_cols, value_cols, buckets, bucket, stored
+        ).drop("_all")
     # The input feeds the bounds, the per-bucket totals and the final window.
-    df = materialize(df)
+    if not stored:
+        df = materialize(df)
     if bucket is not None:
         tagged = df.withColumn("_bucket", bucket)
     else:
