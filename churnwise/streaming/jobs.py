@@ -100,16 +100,19 @@ def day_deadline(event_time: Column, allowance_hours: int = 48) -> Column:
 def _first_copies(events: DataFrame, bounded: bool) -> DataFrame:
     """First arrival of each event id.
 
-    Unbounded (default): the id state never expires, so a copy is dropped however
-    late it comes, even with a different event time. Bounded: the state expires
-    with the watermark, exact when copies repeat the event time.
+    Bounded: an id's state expires once the watermark passes its event time plus
+    the delay. A redelivered copy repeats the event time, so until then it meets
+    the state and afterwards it is older than the watermark and dropped as late;
+    the result is exact and the state stays proportional to the lateness window,
+    not to the whole history. Unbounded: the id state never expires, so a copy is
+    dropped however late it comes, even with a different event time.
     """
     if bounded:
         return events.dropDuplicatesWithinWatermark(["event_id"])
     return events.dropDuplicates(["event_id"])
 
 
-def daily_outcomes_stream(events: DataFrame, allowance_hours: int = 48, bounded_dedupe: bool = False) -> DataFrame:
+def daily_outcomes_stream(events: DataFrame, allowance_hours: int = 48, bounded_dedupe: bool = True) -> DataFrame:
     """Daily outcome windows; an event counts only if it arrives within the allowance after its day ends.
 
     The first delivery of each event id is kept, then the arrival rule is applied
@@ -146,7 +149,7 @@ def service_health_stream(requests: DataFrame, delay: str = "10 minutes") -> Dat
 
 
 def web_sessions_stream(events: DataFrame, lateness_hours: int = 24, gap: str = "30 minutes",
-                        bounded_dedupe: bool = False) -> DataFrame:
+                        bounded_dedupe: bool = True) -> DataFrame:
     """Sessions of identified customers from events arriving within ``lateness_hours`` of their time.
 
     Spark's session windows merge events at most ``gap`` apart; a session is
