@@ -112,5 +112,6 @@ def audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_log_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the audit log partitioned by day (rewriting a day replaces only that day) and read it back."""
     path = output_dir(spark, "audit_log")
-    write_partitioned(audit_log(spark, base_dir), path, "log_date")
-    return written(spark, None, path).select(*audit_log(spark, base_dir).columns)
+    log = audit_log(spark, base_dir)
+    write_partitioned(log, path, "log_date")
+    return written(spark, None, path).select(*log.columns)

@@ -60,9 +60,16 @@ def write_report(df: DataFrame, path: str, key: str | None = None) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
-    """Write partitioned by ``partition_col``; rewriting replaces only the partitions present in ``df``."""
+    """Write partitioned by ``partition_col``; rewriting replaces only the partitions present in ``df``.
+
+    Rows are first rebalanced on the partition column, so each task writes few
+    partition folders instead of every task writing a small file into every
+    folder; adaptive execution splits a folder holding a large share of the rows
+    over several tasks and merges small ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
