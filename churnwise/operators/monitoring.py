@@ -20,7 +20,7 @@ from churnwise.functions.stats import safe_ratio
 from churnwise.operators.drift import ks_against_reference
 from churnwise.operators.evaluation import rank_metrics
 from churnwise.operators.ranks import exact_percentiles
-from churnwise.operators.rollups import first_deliveries, valid_outcome
+from churnwise.operators.rollups import OUTCOME_CHECK_COLUMNS, first_deliveries, valid_outcome
 
 
 def unique_runs(reports: DataFrame) -> DataFrame:
@@ -89,7 +89,9 @@ def retention_review(
     The baseline period is ``[baseline_start, baseline_end)`` of event time; its
     treated churn rate per risk level is one small row per level.
     """
-    e = first_deliveries(events).where(valid_outcome())
+    e = first_deliveries(
+        events, columns=("event_time", "risk_level", "is_control", "churned") + OUTCOME_CHECK_COLUMNS
+    ).where(valid_outcome())
     e = e.withColumn("risk_level", F.lower(F.trim(F.col("risk_level")))).where(F.col("risk_level").isin(*levels))
     treated = ~F.col("is_control")
     control = F.col("is_control")
@@ -133,7 +135,9 @@ def campaign_uplift(events: DataFrame, sends: DataFrame) -> DataFrame:
     campaign list and the final shuffle carry one row per campaign and tier,
     however many events one campaign holds.
     """
-    e = first_deliveries(events).where(valid_outcome())
+    e = first_deliveries(
+        events, columns=("campaign_id", "risk_level", "is_control", "churned") + OUTCOME_CHECK_COLUMNS
+    ).where(valid_outcome())
     treated, control = ~F.col("is_control"), F.col("is_control")
     rev = F.col("revenue_retention")
     partial = e.select(

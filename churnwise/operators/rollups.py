@@ -183,15 +183,35 @@ def outcome_aggs() -> list[Column]:
     ]
 
 
-def first_deliveries(events: DataFrame, key: str = "event_id", arrival: str = "ingested_at") -> DataFrame:
-    """One row per ``key``: its earliest arrival (redeliveries carry the same content)."""
-    return events.groupBy(key).agg(F.min_by(F.struct(*events.columns), F.col(arrival)).alias("_e")).select("_e.*")
+# Columns the outcome validity rule reads.
+OUTCOME_CHECK_COLUMNS = ("conversion", "interaction_count", "revenue_retention")
+
+
+def first_deliveries(
+    events: DataFrame,
+    key: str = "event_id",
+    arrival: str = "ingested_at",
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per ``key``: its earliest arrival (redeliveries carry the same content).
+
+    The first copy is carried as one struct, which the optimizer cannot prune
+    through the aggregation, so ``columns`` names what the caller reads (the key
+    and arrival time are always kept) and the scan reads only those.
+    """
+    if columns is None:
+        keep = list(events.columns)
+    else:
+        keep = [key, arrival] + [c for c in dict.fromkeys(columns) if c not in (key, arrival)]
+    return events.groupBy(key).agg(F.min_by(F.struct(*keep), F.col(arrival)).alias("_e")).select("_e.*")
 
 
 def campaign_outcomes(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """Outcome rollup by campaign and risk level over valid, de-duplicated events."""
     if dedupe:
-        events = first_deliveries(events)
+        events = first_deliveries(
+            events, columns=("campaign_id", "risk_level", "churn_lift") + OUTCOME_CHECK_COLUMNS
+        )
     valid = events.where(valid_outcome())
     keyed = valid.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
         "risk_level", outcome_key(F.col("risk_level"))
@@ -206,7 +226,8 @@ def daily_outcomes(events: DataFrame, allowance_hours: int = 48) -> DataFrame:
     keys as in :func:`campaign_outcomes`.
     """
     deadline = F.date_trunc("day", F.col("event_time")) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
-    first = first_deliveries(events).where(F.col("ingested_at") <= deadline).where(valid_outcome())
+    first = first_deliveries(events, columns=("event_time", "campaign_id", "risk_level") + OUTCOME_CHECK_COLUMNS)
+    first = first.where(F.col("ingested_at") <= deadline).where(valid_outcome())
     keyed = first.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
         "risk_level", outcome_key(F.col("risk_level"))
     )
