@@ -11,6 +11,7 @@ the input closes them.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,15 @@ from churnwise.operators import sessions as se
 from churnwise.plans.common import output_dir
 from churnwise.sources.tables import read_table, read_table_stream
 from churnwise.streaming import jobs
-from churnwise.streaming.sinks import latest_by_key
+from churnwise.streaming.sinks import latest_by_key, read_epochs
 
 NOW = {"availableNow": True}
 
+HEALTH_SCHEMA = (
+    "window_start timestamp, requests bigint, success_rate double, error_5xx_rate double, p95_ms double, "
+    "health_failures bigint, alert boolean"
+)
+
 
 def _paths(spark: SparkSession, job: str, root: str | None = None) -> tuple[str, str]:
     """Sink and checkpoint of a job: under ``root`` when given (to resume a run), else a fresh folder."""
@@ -112,9 +118,9 @@ def run_service_health_stream(spark: SparkSession, base_dir: str, root: str | No
         files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume, given the same ``root``) the stream over what is available and return its result."""
     sink, ck = _paths(spark, "service_health_stream", root)
-    stream_df = jobs.service_health_stream(_source(spark, base_dir, "api_requests", files_per_trigger))
-    jobs.start_append(stream_df, sink, ck, NOW).awaitTermination()
-    emitted = _emitted(spark, sink, stream_df).select(*jobs.HEALTH_COLUMNS)
+    counts = jobs.service_health_counts_stream(_source(spark, base_dir, "api_requests", files_per_trigger))
+    jobs.start_foreach(counts, jobs.health_writer(sink), ck, NOW).awaitTermination()
+    emitted = read_epochs(spark, os.path.join(sink, "hours"), HEALTH_SCHEMA).select(*jobs.HEALTH_COLUMNS)
     closed = emitted.select("window_start").distinct()
     log = read_table(spark, base_dir, "api_requests")
     still_open = log.join(closed, F.date_trunc("hour", F.col("received_at")) == closed["window_start"], "left_anti")

@@ -9,6 +9,7 @@ corresponding batch job compute the same numbers.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,12 +141,46 @@ def daily_outcome_aggs() -> list[Column]:
     ]
 
 
-def service_health_stream(requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Hourly service health, written once each hour is complete (watermark on arrival time)."""
-    hourly = requests.withWatermark("received_at", delay).groupBy(F.window("received_at", "1 hour")).agg(
-        *mon.health_aggs(), F.percentile("duration_ms", 0.95).alias("p95_ms")
+def service_health_counts_stream(requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Request counts per UTC hour and latency value, emitted once the hour is complete.
+
+    Keying the state by hour and latency value spreads a busy hour over all
+    state partitions, where an exact percentile aggregate would buffer every
+    latency of the hour in one group; :func:`health_writer` turns each closed
+    hour's counts into its health row with the exact p95.
+    """
+    counts = requests.withWatermark("received_at", delay).groupBy(
+        F.window("received_at", "1 hour"), "duration_ms"
+    ).agg(*mon.health_aggs())
+    return counts.select(
+        F.col("window.start").alias("window_start"), "duration_ms", "requests", "_ok", "_5xx", "health_failures"
     )
-    return mon.health_rules(hourly.withColumn("window_start", F.col("window.start")))
+
+
+def health_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for :func:`service_health_counts_stream`.
+
+    All counts of an hour arrive in the batch that closes the hour, so each
+    batch holds whole hours. The batch's counts are stored first (the stateful
+    aggregation runs once), then the hours' health rows are computed from the
+    stored copy. Both go to folders named after the batch id and are
+    overwritten, so a replayed batch does not double any hour.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        counts_path = os.path.join(path, "counts", f"_epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(counts_path)
+        stored = batch.sparkSession.read.parquet(counts_path)
+        hours = mon.service_health_from_counts(stored)
+        hours.write.mode("overwrite").parquet(os.path.join(path, "hours", f"_epoch={epoch_id}"))
+
+    return write
+
+
+def start_foreach(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Start an append-mode query whose batches go through ``writer``."""
+    return _start(df, checkpoint, "append", trigger, foreach=writer)
 
 
 def web_sessions_stream(events: DataFrame, lateness_hours: int = 24, gap: str = "30 minutes",

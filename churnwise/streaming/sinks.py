@@ -36,3 +36,12 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], columns:
     values = [c for c in columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
+
+
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of an epoch sink whose batches each hold distinct keys; empty when no batch wrote yet."""
+    from churnwise.sources import storage
+
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
