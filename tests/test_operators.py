@@ -287,3 +287,25 @@ def test_score_drift_by_segment_matches_pairwise_and_keeps_unknown_ids(spark):
     none = out[("tier 2", "none")]
     assert none.ks_stat is None and none.baseline_predictions == 0 and none.ks_alert is False
     assert out[("unknown", "unknown")].ks_stat == 1.0
+
+
+def test_weighted_percentiles_equal_percentiles_of_expanded_rows(spark):
+    counted = [("h1", 10.0, 3), ("h1", 2.0, 1), ("h1", 7.5, 2), ("h2", 1.0, 1), ("h2", None, 4)]
+    weighted = spark.createDataFrame(counted, "k string, v double, n long")
+    expanded = spark.createDataFrame([(k, v) for k, v, n in counted for _ in range(n)], "k string, v double")
+    qs, names = [0.0, 0.5, 0.95, 1.0], ["p0", "p50", "p95", "p100"]
+    got = {r.k: r for r in ranks.exact_percentiles(weighted, ["k"], "v", qs, names, weight="n").collect()}
+    exp = {r.k: r for r in ranks.exact_percentiles(expanded, ["k"], "v", qs, names).collect()}
+    assert got == exp
+    assert got["h1"].p50 == 8.75 and got["h2"].p100 == 1.0  # position 2.5 of 2, 7.5, 7.5, 10, 10, 10
+
+
+def test_first_deliveries_with_columns_keeps_the_first_copy(spark):
+    t0 = dt.datetime(2025, 7, 1)
+    rows = [(1, t0 + dt.timedelta(hours=2), "late", "x" * 500), (1, t0, "early", "y"), (2, t0, "only", None)]
+    df = spark.createDataFrame(rows, "event_id long, ingested_at timestamp, kind string, url_path string")
+    got = ru.first_deliveries(df, columns=["kind"])
+    assert got.columns == ["event_id", "ingested_at", "kind"]
+    full = ru.first_deliveries(df).select(*got.columns)
+    assert sorted(got.collect()) == sorted(full.collect())
+    assert {r.event_id: r.kind for r in got.collect()} == {1: "early", 2: "only"}
