@@ -255,16 +255,19 @@ def service_health_from_counts(
     counts: DataFrame,
     error_limit: float = config.ERROR_5XX_ALERT,
     p95_limit: float = config.P95_LATENCY_ALERT_MS,
+    stored: bool = False,
 ) -> DataFrame:
     """Hourly health from request counts per hour and latency value.
 
     ``counts`` has ``window_start, duration_ms, requests, _ok, _5xx,
     health_failures``; the exact p95 is taken over latency values weighted by
     their request counts, so it equals the p95 over the individual requests.
+    ``stored=True`` says ``counts`` is read from stored files (no lineage cut needed).
     """
     sums = [F.sum(c).cast("long").alias(c) for c in ("requests", "_ok", "_5xx", "health_failures")]
     hourly = counts.groupBy("window_start").agg(*sums)
-    p95 = exact_percentiles(counts, ["window_start"], "duration_ms", [0.95], ["p95_ms"], weight="requests")
+    p95 = exact_percentiles(counts, ["window_start"], "duration_ms", [0.95], ["p95_ms"], weight="requests",
+                             stored=stored)
     return health_rules(hourly.join(p95, "window_start", "left"), error_limit, p95_limit)
 
 

@@ -94,6 +94,7 @@ def exact_percentiles(
     names: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     weight: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Exact percentiles per ``keys`` by linear interpolation at 0-based position ``q·(n − 1)``.
 
@@ -101,16 +102,18 @@ def exact_percentiles(
     :func:`running_totals`, and the two order statistics around each position
     are picked in one aggregation. Nulls in ``value_col`` are ignored.
     ``weight`` names a column of row counts when the input is already counted
-    per value (each row then stands for that many observations).
+    per value (each row then stands for that many observations). ``stored=True``
+    says the input is read from stored files, so the per-value counts are
+    recomputed from them rather than checkpointed.
     """
     keys = list(keys)
     if not keys:
         return exact_percentiles(
-            df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, buckets, weight
+            df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, buckets, weight, stored
         ).drop("_all")
     count = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
     counts = df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(count.alias("_c"))
-    ranked = running_totals(counts, keys, [value_col], ["_c"], buckets=buckets)
+    ranked = running_totals(counts, keys, [value_col], ["_c"], buckets=buckets, stored=stored)
     first = F.col("cum__c") - F.col("_c")  # 0-based index of the value's first copy
     last = F.col("cum__c")  # one past the value's last copy
     aggs = []

@@ -171,7 +171,9 @@ def health_writer(path: str) -> Callable[[DataFrame, int], None]:
         counts_path = os.path.join(path, "counts", f"_epoch={epoch_id}")
         batch.write.mode("overwrite").parquet(counts_path)
         stored = batch.sparkSession.read.parquet(counts_path)
-        hours = mon.service_health_from_counts(stored)
+        if stored.isEmpty():  # no hour closed in this batch
+            return
+        hours = mon.service_health_from_counts(stored, stored=True)
         hours.write.mode("overwrite").parquet(os.path.join(path, "hours", f"_epoch={epoch_id}"))
 
     return write
