@@ -7,6 +7,8 @@ the plan and a table of any size streams through one stage.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,17 @@ def accepted_batches(requests: DataFrame) -> DataFrame:
     function), so rejecting a whole batch needs no shuffle.
     """
     posted = V.spread_for_parsing(requests.where((F.col("method") == "POST") & (F.col("path") == "/batch_predict")))
+    elements, ok = _batch_body_columns()
+    return posted.withColumn("_records", elements).where(ok)
+
+
+@functools.cache
+def _batch_body_columns() -> tuple[Column, Column]:
+    """The parsed record array of a batch body and the rule accepting the batch, built once per process.
+
+    Both refer to ``body`` by name only; the rule embeds the full record typing
+    for every element, whose construction costs hundreds of calls into the JVM.
+    """
     v = R.parse_json(F.col("body"))
     elements = F.try_variant_get(v, "$", "array<variant>")
     ok = F.coalesce(
@@ -83,7 +96,7 @@ def accepted_batches(requests: DataFrame) -> DataFrame:
         & F.forall(elements, lambda e: R.is_object(e) & V.feature_record_columns(e)["is_valid"]),
         F.lit(False),
     )
-    return posted.withColumn("_records", elements).where(ok)
+    return elements, ok
 
 
 def batch_records(requests: DataFrame) -> DataFrame:
