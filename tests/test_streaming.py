@@ -118,3 +118,20 @@ def test_emitted_sessions_are_final(spark, src, scratch):
     batch = se.session_table(se.usable_events(spark.read.parquet(os.path.join(base, "web_events.parquet"))))
     assert emitted.count() > 0
     assert emitted.exceptAll(batch.select(*emitted.columns)).count() == 0
+
+
+def test_health_writer_replay_does_not_double_hours(spark, src, scratch):
+    """Writing the same batch id twice (a replay after a failure) leaves each hour once, equal to batch."""
+    from churnwise.streaming import jobs
+    from churnwise.streaming.sinks import read_epochs
+
+    log = spark.read.parquet(os.path.join(src, "api_requests.parquet"))
+    counts = log.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "duration_ms").agg(
+        *mon.health_aggs())
+    sink = os.path.join(scratch, "health")
+    write = jobs.health_writer(sink)
+    write(counts, 0)
+    write(counts, 0)
+    write(counts.where(F.lit(False)), 1)  # a batch that closes no hour
+    got = read_epochs(spark, os.path.join(sink, "hours"), st.HEALTH_SCHEMA).select(*jobs.HEALTH_COLUMNS)
+    assert_same(got, mon.service_health(log).toPandas())
