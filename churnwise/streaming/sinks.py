@@ -6,6 +6,9 @@
   named after the batch id (``_epoch=<id>``), overwriting it, so a batch that is
   replayed after a failure rewrites the same folder. The current value of a key
   is its row from the highest epoch.
+* ``foreachBatch`` writers whose batches each hold whole, distinct keys (the
+  hourly health rows) also write one overwritten folder per batch id; all
+  their folders together are the result (:func:`read_epochs`).
 """
 
 from __future__ import annotations
