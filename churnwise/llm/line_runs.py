@@ -88,8 +88,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         to = at.select("document", (F.col("start") + length).alias("stop"), F.col("head").alias("tail"))
         named = own.join(at, ["document", "start"]).withColumn("stop", F.col("start") + F.col("size")).join(
             to, ["document", "stop"]).select("document", "start", "size", "head", "tail")
-        first = named.groupBy("size", "head", "tail").agg(
-            F.min(F.struct("document", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        # Stored, so that Spark can split the join's partition where one run has very many copies.
+        first = materialize(named.groupBy("size", "head", "tail").agg(
+            F.min(F.struct("document", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
         found.append(materialize(named.join(first, ["size", "head", "tail"]).where(
             F.struct("document", "start") != F.col("first")).select("document", "start", "size")))
         longer = runs.where(F.col("size") >= 2 * length).join(at, ["document", "start"], "left_semi")

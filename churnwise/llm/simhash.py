@@ -90,7 +90,8 @@ def fingerprint_links(nodes: DataFrame, radius: int = 2) -> DataFrame:
                  F.lit(_signed(~m & (1 << BITS) - 1)).alias("left_out"))
         for k, m in enumerate(masks)]))
     entries = nodes.select("node", "fingerprint", tables.alias("t")).select("node", "fingerprint", "t.*")
-    shared = entries.groupBy("table", "bucket").count().where("count > 1").drop("count")
+    # Stored, so that Spark can split the join's partition where one bucket holds many near copies.
+    shared = materialize(entries.groupBy("table", "bucket").count().where("count > 1").drop("count"))
     close = entries.join(shared, ["table", "bucket"]).groupBy("node", "fingerprint").agg(
         F.bit_or("left_out").alias("left_out"))
     if radius == 1:  # a pair differs in one bit, so one of the two offers itself under the other's own value
