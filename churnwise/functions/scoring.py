@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from churnwise import config
 
 
+def number(x: Column) -> Column:
+    """``x`` as a double, with NaN taken as missing."""
+    return F.nanvl(x.cast("double"), F.lit(None).cast("double"))
+
+
 def linear_score(weights: Mapping[str, float], intercept: float, features: Mapping[str, Column] | None = None) -> Column:
     """``intercept + Σ w_f · x_f`` with nulls taken as 0 (the model never sees a null)."""
     z = F.lit(float(intercept))
     for name, weight in weights.items():
         x = features[name] if features is not None else F.col(name)
-        z = z + F.lit(float(weight)) * F.coalesce(x.cast("double"), F.lit(0.0))
+        z = z + F.lit(float(weight)) * F.coalesce(number(x), F.lit(0.0))
     return z
 
 
@@ -54,9 +59,9 @@ def risk_explanation(recency_days: Column, total_orders: Column, support_ticket_
     """
     reasons = F.concat_ws(
         "; ",
-        F.when(recency_days > F.lit(config.RECENCY_REASON_DAYS), F.lit(config.REASON_RECENCY)),
-        F.when(total_orders <= F.lit(config.FREQUENCY_REASON_ORDERS), F.lit(config.REASON_FREQUENCY)),
-        F.when(support_ticket_count > F.lit(config.TICKET_REASON_COUNT), F.lit(config.REASON_TICKETS)),
+        F.when(number(recency_days) > F.lit(config.RECENCY_REASON_DAYS), F.lit(config.REASON_RECENCY)),
+        F.when(number(total_orders) <= F.lit(config.FREQUENCY_REASON_ORDERS), F.lit(config.REASON_FREQUENCY)),
+        F.when(number(support_ticket_count) > F.lit(config.TICKET_REASON_COUNT), F.lit(config.REASON_TICKETS)),
     )
     fallback = F.when(cls == F.lit(1), F.lit(config.REASON_MODEL_RISK)).otherwise(F.lit(config.REASON_NONE))
     return F.coalesce(F.nullif(reasons, F.lit("")), fallback)

@@ -106,7 +106,7 @@ def retention_review(
         F.count_if(treated & F.col("churned").isNotNull()).alias("_t_known"),
         F.count_if(treated & F.col("churned")).alias("_t_churn"),
     )
-    in_base = (F.col("event_time") >= F.lit(baseline_start)) & (F.col("event_time") < F.lit(baseline_end))
+    in_base = (F.col("event_time") >= T.midnight(baseline_start)) & (F.col("event_time") < T.midnight(baseline_end))
     base = e.where(in_base & treated).groupBy("risk_level").agg(
         safe_ratio(F.count_if(F.col("churned")), F.count(F.col("churned")), None).alias("baseline_churn_rate")
     )
@@ -255,19 +255,16 @@ def service_health_from_counts(
     counts: DataFrame,
     error_limit: float = config.ERROR_5XX_ALERT,
     p95_limit: float = config.P95_LATENCY_ALERT_MS,
-    stored: bool = False,
 ) -> DataFrame:
     """Hourly health from request counts per hour and latency value.
 
     ``counts`` has ``window_start, duration_ms, requests, _ok, _5xx,
     health_failures``; the exact p95 is taken over latency values weighted by
     their request counts, so it equals the p95 over the individual requests.
-    ``stored=True`` says ``counts`` is read from stored files (no lineage cut needed).
     """
     sums = [F.sum(c).cast("long").alias(c) for c in ("requests", "_ok", "_5xx", "health_failures")]
     hourly = counts.groupBy("window_start").agg(*sums)
-    p95 = exact_percentiles(counts, ["window_start"], "duration_ms", [0.95], ["p95_ms"], weight="requests",
-                             stored=stored)
+    p95 = exact_percentiles(counts, ["window_start"], "duration_ms", [0.95], ["p95_ms"], weight="requests")
     return health_rules(hourly.join(p95, "window_start", "left"), error_limit, p95_limit)
 
 
@@ -345,7 +342,7 @@ def retrain_triggers(
     )
     staged = staged.join(drift_persistence(alerts), "week_start", "left")
     label_shift = F.coalesce(
-        F.abs(F.col("label_rate") - F.col("train_label_rate")) / F.col("train_label_rate") > F.lit(shift_limit),
+        F.try_divide(F.abs(F.col("label_rate") - F.col("train_label_rate")), F.col("train_label_rate")) > F.lit(shift_limit),
         F.lit(False),
     )
     auc_drop = F.coalesce(F.col("roc_auc") < F.col("first_auc") - F.lit(drop_limit), F.lit(False))
@@ -368,3 +365,19 @@ def approx_quantiles(df: DataFrame, keys: list[str], value_col: str, quantiles:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value_col, quantiles, accuracy).alias("qs"),
     )
+
+
+def score_calibration(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Predictions, mean probability and churn rate per tenth of probability, with the Brier score of all of them.
+
+    Predictions for customers without a known label are left out.
+    """
+    known = labels.where(F.col("churn_next_60d").isNotNull()).select("customer_id", "churn_next_60d")
+    p, y = F.col("churn_probability"), F.col("churn_next_60d")
+    tenths = predictions.join(known, "customer_id").groupBy(F.least(F.floor(p * 10), F.lit(9)).cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg(p).alias("mean_probability"), F.avg(y).alias("churn_rate"),
+        F.sum((p - y) * (p - y)).alias("_squares"))
+    # At most ten rows are left, so one window over all of them is small.
+    everything = Window.partitionBy(F.lit(0))
+    brier = F.sum("_squares").over(everything) / F.sum("predictions").over(everything)
+    return tenths.select("bucket", "predictions", "mean_probability", "churn_rate", brier.alias("brier_score"))

@@ -1,9 +1,9 @@
 """Exact running totals, ranks and order statistics without a global sort in one task.
 
 A window partitioned only by a small key (a feature, a class, a week) would put
-every row of that key into one task. Instead rows are first assigned to
-order-preserving buckets (from approximate quantiles, or from a hash prefix),
-per-bucket totals are summed on a tiny table and turned into offsets, and the
+every row of that key into one task. Instead rows are first dealt into order-preserving
+buckets (sorted ranges of key and value, as many as the session has shuffle
+partitions, or a hash prefix), per-bucket totals are summed on a tiny table and turned into offsets, and the
 running sum is finished by a window partitioned by ``(key, bucket)``. Bucket
 bounds only affect balance, never the answer.
 """
@@ -17,52 +17,33 @@ from pyspark.sql import functions as F
 
 from churnwise.session import materialize
 
-DEFAULT_BUCKETS = 64
-
-
-def _quantile_buckets(df: DataFrame, keys: list[str], order_col: str, buckets: int) -> DataFrame:
-    """Tag each row with an order-preserving bucket id from approximate quantiles of ``order_col``."""
-    if buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(F.col(order_col), probs, 10 * buckets).alias("_bounds"))
-    tagged = df.join(bounds, keys, "inner")
-    value = F.col(order_col)
-    return tagged.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < value))).drop("_bounds")
-
-
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
     order_cols: Sequence[str],
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
     bucket: Column | None = None,
-    stored: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in ``order_cols`` order) and ``total_<c>`` per ``keys``.
 
     Rows should be unique in ``keys + order_cols`` (collapse ties first); the
     running sum is then a rank-free, exact cumulative total. ``bucket`` may
     supply a bucket expression that is non-decreasing in the order; by default
-    buckets come from approximate quantiles of the first order column.
-    ``stored=True`` says the input is already read from stored tables
-    (checkpoints), so it is scanned again rather than checkpointed once more.
+    each bucket is one range of the keys and the first order column, stored once so that
+    its bounds stay the same for all uses.
     """
     keys = list(keys)
     order_cols = list(order_cols)
     if not keys:
         # A constant key keeps one code path; the per-key tables then hold one group.
         return running_totals(
-            df.withColumn("_all", F.lit(0)), ["_all"], order_cols, value_cols, buckets, bucket, stored
+            df.withColumn("_all", F.lit(0)), ["_all"], order_cols, value_cols, bucket
         ).drop("_all")
-    # The input feeds the bounds, the per-bucket totals and the final window.
-    if not stored:
-        df = materialize(df)
+    # The tagged rows feed the per-bucket totals and the final window.
     if bucket is not None:
-        tagged = df.withColumn("_bucket", bucket)
+        tagged = materialize(df.withColumn("_bucket", bucket))
     else:
-        tagged = _quantile_buckets(df, keys, order_cols[0], buckets)
+        tagged = materialize(df.repartitionByRange(*keys, order_cols[0]).withColumn("_bucket", F.spark_partition_id()))
 
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in value_cols])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,9 +73,7 @@ def exact_percentiles(
     value_col: str,
     quantiles: Sequence[float],
     names: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
     weight: str | None = None,
-    stored: bool = False,
 ) -> DataFrame:
     """Exact percentiles per ``keys`` by linear interpolation at 0-based position ``q·(n − 1)``.
 
@@ -102,18 +81,16 @@ def exact_percentiles(
     :func:`running_totals`, and the two order statistics around each position
     are picked in one aggregation. Nulls in ``value_col`` are ignored.
     ``weight`` names a column of row counts when the input is already counted
-    per value (each row then stands for that many observations). ``stored=True``
-    says the input is read from stored files, so the per-value counts are
-    recomputed from them rather than checkpointed.
+    per value (each row then stands for that many observations).
     """
     keys = list(keys)
     if not keys:
         return exact_percentiles(
-            df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, buckets, weight, stored
+            df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names, weight
         ).drop("_all")
     count = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
     counts = df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(count.alias("_c"))
-    ranked = running_totals(counts, keys, [value_col], ["_c"], buckets=buckets, stored=stored)
+    ranked = running_totals(counts, keys, [value_col], ["_c"])
     first = F.col("cum__c") - F.col("_c")  # 0-based index of the value's first copy
     last = F.col("cum__c")  # one past the value's last copy
     aggs = []

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import config
+from churnwise.functions import time as T
 from churnwise.functions.stats import safe_ratio
 from churnwise.operators.ranks import exact_percentiles
 
@@ -225,13 +226,13 @@ def daily_outcomes(events: DataFrame, allowance_hours: int = 48) -> DataFrame:
     The batch form of the daily outcome stream: first deliveries, valid events,
     keys as in :func:`campaign_outcomes`.
     """
-    deadline = F.date_trunc("day", F.col("event_time")) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
+    deadline = T.day_start(F.col("event_time")) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
     first = first_deliveries(events, columns=("event_time", "campaign_id", "risk_level") + OUTCOME_CHECK_COLUMNS)
     first = first.where(F.col("ingested_at") <= deadline).where(valid_outcome())
     keyed = first.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
         "risk_level", outcome_key(F.col("risk_level"))
     )
-    return keyed.groupBy(F.to_date("event_time").alias("day"), "campaign_id", "risk_level").agg(
+    return keyed.groupBy(T.utc_date(F.col("event_time")).alias("day"), "campaign_id", "risk_level").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("conversion")).alias("conversions"),
         F.coalesce(F.sum("interaction_count"), F.lit(0)).cast("long").alias("interactions"),

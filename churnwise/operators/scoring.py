@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import functools
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.functions import records as R
 from churnwise.functions import scoring as S
+from churnwise.operators import training as tr
 from churnwise.operators import validation as V
 
 
@@ -58,17 +60,23 @@ def score_batch(features: DataFrame, probability: Column | None = None, keep: li
     return staged.select(*keep, *[c.alias(n) for n, c in d.items()])
 
 
-def score_predict_requests(requests: DataFrame, model_available: bool = True) -> DataFrame:
+def score_predict_requests(requests: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Re-score each valid POST ``/predict`` record: probability, class, tier and reasons.
 
     Absent features take their defaults; explicit nulls reach the model as 0 and
-    fire no reason.
+    fire no reason. ``model`` replaces the fixed one.
     """
-    if not model_available:
-        raise RuntimeError("no churn model is available; refusing to score")
     records = V.validate_feature_records(requests.where(F.col("path") == "/predict"))
     valid = records.where(F.col("is_valid"))
-    return score_explained(valid, keep=["request_id", "customer_id"])
+    return score_explained(*_with_model(valid, model), keep=["request_id", "customer_id"])
+
+
+def _with_model(records: DataFrame, model: PipelineModel | None) -> tuple[DataFrame, Column | None]:
+    """Records with the model's output, and the probability in it; none for the fixed model."""
+    if model is None:
+        return records, None
+    scored = model.transform(records)
+    return scored, tr.model_probability(scored)
 
 
 def accepted_batches(requests: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def accepted_batches(requests: DataFrame) -> DataFrame:
     The check runs over the parsed array inside the request row (a higher-order
     function), so rejecting a whole batch needs no shuffle.
     """
-    posted = V.spread_for_parsing(requests.where((F.col("method") == "POST") & (F.col("path") == "/batch_predict")))
+    posted = requests.where((F.col("method") == "POST") & (F.col("path") == "/batch_predict"))
     elements, ok = _batch_body_columns()
     return posted.withColumn("_records", elements).where(ok)
 
@@ -112,8 +120,6 @@ def batch_records(requests: DataFrame) -> DataFrame:
     )
 
 
-def score_batch_requests(requests: DataFrame, model_available: bool = True) -> DataFrame:
+def score_batch_requests(requests: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """One scored row per record of every accepted batch, in order, duplicates kept."""
-    if not model_available:
-        raise RuntimeError("no churn model is available; refusing to score")
-    return score_batch(batch_records(requests), keep=["request_id", "position", "customer_id"])
+    return score_batch(*_with_model(batch_records(requests), model), keep=["request_id", "position", "customer_id"])

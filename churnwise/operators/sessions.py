@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.operators.rollups import first_deliveries
-
 SESSION_GAP_SECONDS = 30 * 60
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -81,13 +79,8 @@ def session_table(events: DataFrame, **kwargs) -> DataFrame:
 
 
 def usable_events(events: DataFrame, lateness_hours: int = 24) -> DataFrame:
-    """Identified events whose first delivery arrived within ``lateness_hours`` of the event.
-
-    Only the columns sessions read are carried, so the scan skips the page paths
-    and other wide clickstream fields.
-    """
-    first = first_deliveries(
-        events.where(F.col("customer_id").isNotNull()), columns=("customer_id", "event_time", "event_type")
-    )
-    on_time = first.where(F.col("ingested_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-    return on_time.withColumn("event_type", F.lower(F.trim(F.col("event_type"))))
+    """Identified events that arrived within ``lateness_hours``; rows equal but for their arrival are one event."""
+    on_time = events.where(F.col("customer_id").isNotNull()).where(
+        F.col("ingested_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    once = on_time.dropDuplicates([c for c in events.columns if c != "ingested_at"])
+    return once.withColumn("event_type", F.lower(F.trim(F.col("event_type"))))

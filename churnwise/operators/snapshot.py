@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import config
+from churnwise.functions import time as T
 from churnwise.functions.stats import safe_ratio
 from churnwise.operators.ranks import exact_percentiles
 from churnwise.operators.sessions import assign_sessions, clean_events
 
 
-def _day_after(snapshot: _dt.date) -> _dt.datetime:
-    nxt = snapshot + _dt.timedelta(days=1)
-    return _dt.datetime(nxt.year, nxt.month, nxt.day)
+def _day_after(snapshot: _dt.date, days: int = 1) -> Column:
+    return T.midnight(snapshot + _dt.timedelta(days=days))
 
 
 def rfm_aggregates(orders: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT, days: int = 180) -> DataFrame:
@@ -105,10 +105,9 @@ def web_aggregates(events: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSH
     slice yields sessions and counts (counts are summed from per-session counts)
     and the whole set yields the last visit.
     """
-    end = _day_after(snapshot)
-    start = end - _dt.timedelta(days=days)
-    clean = clean_events(events.where(F.col("event_time") < F.lit(end)))
-    tagged = assign_sessions(clean.where(F.col("event_time") >= F.lit(start)))
+    end, start = _day_after(snapshot), _day_after(snapshot, 1 - days)
+    clean = clean_events(events.where(F.col("event_time") < end))
+    tagged = assign_sessions(clean.where(F.col("event_time") >= start))
     t = F.col("event_type")
     kinds = dict(WEB_COUNTS, _purchases="purchase")
     per_session = tagged.groupBy("customer_id", "session_no").agg(
@@ -126,7 +125,7 @@ def web_aggregates(events: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSH
 def web_columns(snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> list:
     zero = F.lit(0).cast("long")
     return [F.coalesce(F.col(n), zero).alias(n) for n in WEB_COLUMNS] + [
-        F.coalesce(F.datediff(F.lit(snapshot), F.to_date("_last_visit")), F.lit(config.NO_ORDER_RECENCY))
+        F.coalesce(F.datediff(F.lit(snapshot), T.utc_date(F.col("_last_visit"))), F.lit(config.NO_ORDER_RECENCY))
         .cast("int")
         .alias("last_visit_days_ago")
     ]
@@ -141,7 +140,7 @@ def web_activity(customers: DataFrame, events: DataFrame, snapshot: _dt.date = c
 
 def last_intervention(customers: DataFrame, sends: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> DataFrame:
     """Latest campaign sent on or before the snapshot (ties to the highest send id) and its cost."""
-    before = sends.where(F.col("sent_at") < F.lit(_day_after(snapshot)))
+    before = sends.where(F.col("sent_at") < _day_after(snapshot))
     latest = before.groupBy("customer_id").agg(
         F.max_by(F.struct("campaign_type", "cost"), F.struct("sent_at", "send_id")).alias("_s")
     )
@@ -186,35 +185,32 @@ def order_quality(orders: DataFrame, customers: DataFrame, snapshot: _dt.date =
     c = F.col
     basic = orders.agg(
         F.count(F.lit(1)).alias("rows"),
+        # Rows that share an order id are copies of one row.
+        (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("repeated_rows"),
         F.count_if(c("order_id").endswith("_DUP")).alias("dup_suffix_rows"),
         F.count_if(c("customer_id").isNull()).alias("null_customer_rows"),
         F.count_if(c("rating").isNull()).alias("missing_rating_rows"),
         F.count_if(c("gross_amount").isNull()).alias("null_amount_rows"),
         F.count_if(c("order_date") > F.lit(snapshot)).alias("post_snapshot_rows"),
     )
-    repeated = (
-        orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(c("_n") - 1), F.lit(0)))
-        .scalar()
-    )
     unknown = (
-        orders.where(c("customer_id").isNotNull())
+        orders.where(c("customer_id").isNotNull()).groupBy("customer_id").count()
         .join(customers.select("customer_id"), "customer_id", "left_anti")
-        .agg(F.count(F.lit(1)))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)))
         .scalar()
     )
     quart = exact_percentiles(orders, [], "gross_amount", [0.25, 0.75], ["q1", "q3"])
     fence = quart.select(c("q3") + F.lit(1.5) * (c("q3") - c("q1"))).scalar()
     outliers = orders.agg(F.count_if(c("gross_amount") > fence)).scalar()
-    missing_loyalty = customers.agg(F.count_if(c("loyalty_tier").isNull())).scalar()
-    missing_skin = customers.agg(F.count_if(c("skin_type").isNull())).scalar()
+    missing = customers.agg(F.struct(
+        F.count_if(c("loyalty_tier").isNull()).alias("loyalty"), F.count_if(c("skin_type").isNull()).alias("skin_type"),
+    )).scalar()
     one = basic.select(
         "*",
-        repeated.cast("long").alias("repeated_rows"),
         unknown.alias("unknown_customer_rows"),
         outliers.alias("outlier_amount_rows"),
-        missing_loyalty.alias("customers_missing_loyalty"),
-        missing_skin.alias("customers_missing_skin_type"),
+        missing["loyalty"].alias("customers_missing_loyalty"),
+        missing["skin_type"].alias("customers_missing_skin_type"),
     )
     return one.select(
         "rows", "dup_suffix_rows", "repeated_rows", "null_customer_rows", "unknown_customer_rows",

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import config
+from churnwise.functions.scoring import number, sigmoid
 from churnwise.operators.ranks import running_totals
 
 HASH_BUCKET_HEX = 3  # 4096 order-preserving buckets from the hash prefix
@@ -76,7 +77,7 @@ def standardization(train: DataFrame, features: Sequence[str] = config.FEATURES)
     """One row per feature: training mean, population std and scale (std, or 1 when std is 0)."""
     aggs = []
     for f in features:
-        x = F.coalesce(F.col(f).cast("double"), F.lit(0.0))
+        x = F.coalesce(number(F.col(f)), F.lit(0.0))
         aggs += [F.avg(x).alias(f"{f}__mean"), F.stddev_pop(x).alias(f"{f}__std")]
     one = train.agg(*aggs)
     rows = F.explode(F.array(*[
@@ -90,7 +91,7 @@ def standardization(train: DataFrame, features: Sequence[str] = config.FEATURES)
 
 def _standardize_stage(stats: dict[str, tuple[float, float]]) -> SQLTransformer:
     cols = ", ".join(
-        f"(coalesce(CAST({f} AS DOUBLE), 0D) - CAST('{mean!r}' AS DOUBLE)) / CAST('{scale!r}' AS DOUBLE) AS z_{f}" for f, (mean, scale) in stats.items()
+        f"(coalesce(nanvl(CAST({f} AS DOUBLE), 0D), 0D) - CAST('{mean!r}' AS DOUBLE)) / CAST('{scale!r}' AS DOUBLE) AS z_{f}" for f, (mean, scale) in stats.items()
     )
     return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
 
@@ -136,9 +137,15 @@ def coefficients(model: PipelineModel, features: Sequence[str] = config.FEATURES
 
 
 def model_probability(scored: DataFrame) -> Column:
-    """Class-1 probability of a transformed frame: the classifier's probability, else the constant fallback."""
+    """Class-1 probability of a transformed frame.
+
+    A classifier's own probability comes first. One that only gives decision scores is read
+    through the logistic curve. The constant fallback model has its own column.
+    """
     if "probability" in scored.columns:
         return vector_to_array(F.col("probability"))[1]
+    if "rawPrediction" in scored.columns:
+        return sigmoid(vector_to_array(F.col("rawPrediction"))[1])
     if "p_churn" in scored.columns:
         return F.col("p_churn")
-    return F.lit(0.0)
+    raise ValueError("the model gives neither probabilities nor decision scores")

@@ -71,7 +71,9 @@ def cohort_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def drift_cohort_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features over all history for both drift cohorts, written as two feature files."""
     path = output_dir(spark, "drift_cohort_features")
-    build_cohort_files(spark, base_dir, path)
+    if not build_cohort_files(spark, base_dir, path):
+        return spark.createDataFrame([], "cohort string, customer_id string, total_orders long, total_amount double, "
+                                         "avg_order_value double, recency_days int, support_ticket_count long")
     return (
         written(spark, None, os.path.join(path, "baseline"))
         .withColumn("cohort", F.lit("baseline"))
@@ -91,13 +93,13 @@ REQUIRED_INPUTS = {
 
 
 def build_cohort_files(spark: SparkSession, base_dir: str, path: str) -> bool:
-    """Write ``<path>/baseline`` and ``<path>/recent`` unless both exist.
+    """Write ``<path>/baseline`` and ``<path>/recent`` unless both were written completely before.
 
     Gives up (returns False, writes nothing) when an input, the id or split
     column, or either cohort is missing.
     """
     baseline, recent = os.path.join(path, "baseline"), os.path.join(path, "recent")
-    if storage.exists(spark, baseline) and storage.exists(spark, recent):
+    if all(storage.exists(spark, f"{p}/_SUCCESS") for p in (baseline, recent)):
         return True
     frames = {}
     for name, needed in REQUIRED_INPUTS.items():

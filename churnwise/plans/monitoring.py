@@ -128,3 +128,8 @@ def campaign_uplift_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 def churn_score_drift_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly KS drift of served churn probabilities per city tier and loyalty tier against the first month."""
     return mon.score_drift_by_segment(table(spark, base_dir, "prediction_log"), table(spark, base_dir, "customer_profiles"))
+
+
+def served_score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed churn per tenth of served probability, with the overall Brier score: can scores be read as probabilities?"""
+    return mon.score_calibration(table(spark, base_dir, "prediction_log"), table(spark, base_dir, "churn_labels"))

@@ -109,9 +109,12 @@ def audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def audit_log_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the audit log partitioned by day (rewriting a day replaces only that day) and read it back."""
-    path = output_dir(spark, "audit_log")
+def audit_log_write(spark: SparkSession, base_dir: str, log_table: str | None = None) -> DataFrame:
+    """Write the audit log partitioned by day and read the table back.
+
+    Rewriting a day of an existing ``log_table`` replaces only that day; by default the table is new.
+    """
+    path = log_table or output_dir(spark, "audit_log")
     log = audit_log(spark, base_dir)
     write_partitioned(log, path, "log_date")
     return written(spark, None, path).select(*log.columns)

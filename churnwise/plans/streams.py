@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.functions import time as T
 from churnwise.operators import monitoring as mon
 from churnwise.operators import rollups as ru
 from churnwise.operators import sessions as se
@@ -105,7 +106,7 @@ def run_daily_outcomes_stream(spark: SparkSession, base_dir: str, root: str | No
     emitted = _emitted(spark, sink, stream_df)
     closed_days = emitted.select("day").distinct()
     events = read_table(spark, base_dir, "outcome_events")
-    still_open = events.join(closed_days, F.to_date("event_time") == closed_days["day"], "left_anti")
+    still_open = events.join(closed_days, T.utc_date(F.col("event_time")) == closed_days["day"], "left_anti")
     return emitted.unionByName(ru.daily_outcomes(still_open).select(*jobs.DAILY_OUTCOME_COLUMNS))
 
 
@@ -123,7 +124,7 @@ def run_service_health_stream(spark: SparkSession, base_dir: str, root: str | No
     emitted = read_epochs(spark, os.path.join(sink, "hours"), HEALTH_SCHEMA).select(*jobs.HEALTH_COLUMNS)
     closed = emitted.select("window_start").distinct()
     log = read_table(spark, base_dir, "api_requests")
-    still_open = log.join(closed, F.date_trunc("hour", F.col("received_at")) == closed["window_start"], "left_anti")
+    still_open = log.join(closed, T.hour_start(F.col("received_at")) == closed["window_start"], "left_anti")
     return emitted.unionByName(mon.service_health(still_open).select(*jobs.HEALTH_COLUMNS))
 
 
@@ -159,7 +160,7 @@ def _last_watermark(query) -> _dt.datetime | None:
         if wm is None and hasattr(p, "eventTime"):
             wm = (p.eventTime or {}).get("watermark")
         if wm:
-            parsed = _dt.datetime.fromisoformat(wm.replace("Z", "+00:00")).replace(tzinfo=None)
+            parsed = _dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
             return None if parsed.year <= 1970 else parsed
     return None
 

@@ -129,9 +129,12 @@ def score_with_model_dir(spark: SparkSession, base_dir: str, model_dir: str) ->
     return scored.withColumn("model_version", F.lit(loaded.version))
 
 
-def score_with_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train the churn model, reload it from storage and score every active customer as of the snapshot."""
-    work = output_dir(spark, "churn_model_scoring")
-    tagged = tr.stratified_split(training_set(spark, base_dir))
-    run_training(spark, tagged, work, "holdout")
-    return score_with_model_dir(spark, base_dir, work)
+def score_with_trained_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every active customer as of the snapshot with the model saved in ``model_dir``.
+
+    Without a folder a model is trained first, on features as of the snapshot like those it scores.
+    """
+    if model_dir is None:
+        model_dir = output_dir(spark, "churn_model_scoring")
+        run_training(spark, labelled_as_of(spark, base_dir), model_dir, "split")
+    return score_with_model_dir(spark, base_dir, model_dir)

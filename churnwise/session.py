@@ -45,8 +45,6 @@ def shared_root(spark: SparkSession) -> str:
                 "No shared folder: set spark.checkpoint.dir to a location every executor can reach."
             )
         root = warehouse.rstrip("/") + "/_churnwise"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
 
 

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def mtime_seconds(spark: SparkSession, path: str) -> int | None:
     """Modification time of ``path`` in whole seconds, or None when it is absent."""
     fs, p = _fs_path(spark, path)

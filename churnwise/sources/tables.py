@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.sources import storage
+
 TABLES = (
     "customer_profiles",
     "order_lines",
@@ -41,7 +43,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_p
     schema = spark.read.parquet(table_path(base_dir, name)).schema
     reader = spark.readStream.schema(schema)
     path = table_path(base_dir, name)
-    if os.path.isdir(path):
+    if storage.is_folder(spark, path):
         source = path
     else:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")

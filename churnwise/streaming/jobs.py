@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnwise.functions import time as T
 from churnwise.operators import monitoring as mon
 from churnwise.operators import rollups as ru
 from churnwise.operators import scoring as sc
@@ -95,11 +96,15 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, trigger: dict = DEFA
 
 def day_deadline(event_time: Column, allowance_hours: int = 48) -> Column:
     """End of the event's UTC day plus the lateness allowance."""
-    return F.date_trunc("day", event_time) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
+    return T.day_start(event_time) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
 
 
-def _first_copies(events: DataFrame, bounded: bool) -> DataFrame:
-    """First arrival of each event id.
+def _first_copies(events: DataFrame, keys: list[str], bounded: bool) -> DataFrame:
+    """One row for each event, which ``keys`` identify.
+
+    Late rows must be gone before: if two copies meet in one micro-batch, either may
+    stay, and a late one would be dropped afterwards together with the event. Where the
+    first copy is late, all others are too.
 
     Bounded: an id's state expires once the watermark passes its event time plus
     the delay. A redelivered copy repeats the event time, so until then it meets
@@ -109,27 +114,26 @@ def _first_copies(events: DataFrame, bounded: bool) -> DataFrame:
     dropped however late it comes, even with a different event time.
     """
     if bounded:
-        return events.dropDuplicatesWithinWatermark(["event_id"])
-    return events.dropDuplicates(["event_id"])
+        return events.dropDuplicatesWithinWatermark(keys)
+    return events.dropDuplicates(keys)
 
 
 def daily_outcomes_stream(events: DataFrame, allowance_hours: int = 48, bounded_dedupe: bool = True) -> DataFrame:
     """Daily outcome windows; an event counts only if it arrives within the allowance after its day ends.
 
-    The first delivery of each event id is kept, then the arrival rule is applied
-    to it as a row filter, so the result does not depend on trigger sizes. The
+    The arrival rule is a row filter, so the result does not depend on trigger sizes. The
     watermark (a day plus the allowance) bounds the de-duplication and window
     state and closes a day once no counted event can still arrive for it.
     """
     delay = f"{24 + allowance_hours} hours"
-    first = _first_copies(events.withWatermark("event_time", delay), bounded_dedupe)
-    on_time = first.where(F.col("ingested_at") <= day_deadline(F.col("event_time"), allowance_hours))
-    valid = on_time.where(ru.valid_outcome())
+    on_time = events.withWatermark("event_time", delay).where(
+        F.col("ingested_at") <= day_deadline(F.col("event_time"), allowance_hours))
+    valid = _first_copies(on_time, ["event_id"], bounded_dedupe).where(ru.valid_outcome())
     keyed = valid.withColumn("campaign_id", ru.outcome_key(F.col("campaign_id"))).withColumn(
         "risk_level", ru.outcome_key(F.col("risk_level"))
     )
     daily = keyed.groupBy(F.window("event_time", "1 day"), "campaign_id", "risk_level").agg(*daily_outcome_aggs())
-    return daily.select(F.to_date(F.col("window.start")).alias("day"), *DAILY_OUTCOME_COLUMNS[1:])
+    return daily.select(T.utc_date(F.col("window.start")).alias("day"), *DAILY_OUTCOME_COLUMNS[1:])
 
 
 def daily_outcome_aggs() -> list[Column]:
@@ -173,7 +177,7 @@ def health_writer(path: str) -> Callable[[DataFrame, int], None]:
         stored = batch.sparkSession.read.parquet(counts_path)
         if stored.isEmpty():  # no hour closed in this batch
             return
-        hours = mon.service_health_from_counts(stored, stored=True)
+        hours = mon.service_health_from_counts(stored)
         hours.write.mode("overwrite").parquet(os.path.join(path, "hours", f"_epoch={epoch_id}"))
 
     return write
@@ -189,12 +193,13 @@ def web_sessions_stream(events: DataFrame, lateness_hours: int = 24, gap: str =
                         bounded_dedupe: bool = True) -> DataFrame:
     """Sessions of identified customers from events arriving within ``lateness_hours`` of their time.
 
-    Spark's session windows merge events at most ``gap`` apart; a session is
+    Rows that differ in nothing but their arrival are one event. Spark's session windows merge events at most ``gap`` apart; a session is
     written once the watermark passes its end, when no usable event can extend it.
     """
     identified = events.where(F.col("customer_id").isNotNull())
-    first = _first_copies(identified.withWatermark("event_time", f"{lateness_hours} hours"), bounded_dedupe)
-    used = first.where(F.col("ingested_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    on_time = identified.withWatermark("event_time", f"{lateness_hours} hours").where(
+        F.col("ingested_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    used = _first_copies(on_time, [c for c in events.columns if c != "ingested_at"], bounded_dedupe)
     t = F.lower(F.trim(F.col("event_type")))
     sessions = used.groupBy("customer_id", F.session_window("event_time", gap)).agg(
         F.min("event_time").alias("session_start"),

@@ -43,7 +43,7 @@ def feature_record(rec: dict):
             continue
         if f in COUNTS:
             ok = _whole(v)
-            value = int(float(v)) if ok else None
+            value = None if not ok else int(float(v)) if isinstance(v, float) else int(v)
         else:
             ok = _is_number(v)
             value = float(v) if ok else None

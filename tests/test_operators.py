@@ -198,8 +198,15 @@ def test_metrics_without_positive_predictions(spark):
 def test_exact_ranks_do_not_depend_on_buckets_or_partitions(spark, buckets):
     rows = [("g", float(v % 17)) for v in range(500)] + [("h", float(v)) for v in range(7)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    got = {r.k: (r.p50, r.p95) for r in ranks.exact_percentiles(df, ["k"], "v", [0.5, 0.95], ["p50", "p95"],
-                                                                  buckets=buckets).collect()}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for key, value in zip(before, (buckets, False)):
+            spark.conf.set(key, value)
+        got = {r.k: (r.p50, r.p95) for r in ranks.exact_percentiles(
+            df, ["k"], "v", [0.5, 0.95], ["p50", "p95"]).collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
     import numpy as np
     g = np.array([v % 17 for v in range(500)], dtype=float)
     assert abs(got["g"][0] - np.quantile(g, 0.5)) < 1e-12 and abs(got["g"][1] - np.quantile(g, 0.95)) < 1e-12

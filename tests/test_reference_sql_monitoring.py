@@ -17,6 +17,7 @@ CASES = [
     (pm.prediction_drift_monthly, "prediction_drift_monthly"),
     (pm.campaign_uplift_by_tier, "campaign_uplift_by_tier"),
     (pm.churn_score_drift_by_segment, "churn_score_drift_by_segment"),
+    (pm.served_score_calibration, "served_score_calibration"),
 ]
 
 

@@ -16,8 +16,7 @@ from tests.compare import assert_same
 PARTS = 4
 
 
-CONTENT = {"web_events": ["customer_id", "event_time", "event_type"],
-           "outcome_events": ["customer_id", "event_time", "campaign_id", "conversion"]}
+CONTENT = {"outcome_events": ["customer_id", "event_time", "campaign_id", "conversion"]}
 
 
 def _without_conflicting_ids(pdf, name):
