@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,12 +104,13 @@ def train_quality_model(labelled: DataFrame, documents_per_class: int = 4_000, m
         min(1.0, documents_per_class / sizes[0]))
     sample = labelled.withColumn("place", place / share).where("place < 1").select("text", "quality", "place")
 
-    def present(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for text, quality in zip(f["text"], f["quality"]):
-                yield pd.DataFrame({"gram": list(_features(text)), "good": quality})
+    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, quality in zip(batch.column("text"), batch.column("quality").to_pylist()):
+                found = pa.array(list(_features(text.as_py())), pa.string())
+                yield pa.RecordBatch.from_arrays([found, pa.array([quality] * len(found), pa.int32())], ["gram", "good"])
 
-    grams = sample.where("place < 0.8").mapInPandas(present, "gram string, good int").groupBy("gram").agg(
+    grams = sample.where("place < 0.8").mapInArrow(present, "gram string, good int").groupBy("gram").agg(
         F.sum("good").alias("good"), F.count("*").alias("documents")).where(F.col("documents") >= min_documents).toPandas()
     good, bad = grams["good"].to_numpy("f8") + 1, (grams["documents"] - grams["good"]).to_numpy("f8") + 1
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())

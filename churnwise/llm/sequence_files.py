@@ -6,6 +6,7 @@ lists, so sequence ``i`` is a plain slice of one memory-mapped buffer.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ def _file_schema(length: int, id_type: pa.DataType) -> pa.Schema:
 def _filesystem(path: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", path))
 
 
 class _SequenceWriter:

@@ -100,9 +100,12 @@ def fingerprint_links(nodes: DataFrame, radius: int = 2) -> DataFrame:
         flip = "x -> (left_out & shiftleft(1L, x)) <> 0"
     values = F.expr(f"explode(array_append(transform(filter(sequence(0, {BITS - 1}), {flip}), "
                     "x -> fingerprint ^ shiftleft(1L, x)), fingerprint))")
-    meetings = close.select("node", values.alias("value")).groupBy("value").agg(
-        F.collect_list("node").alias("nodes")).where("size(nodes) > 1")
-    return meetings.select(F.array_min("nodes").alias("b"), F.explode("nodes").alias("a")).where("a <> b").select("a", "b")
+    meetings = close.select("node", "fingerprint", values.alias("value")).groupBy("value").agg(
+        F.collect_list("node").alias("nodes"),
+        F.max(F.when(F.col("fingerprint") == F.col("value"), F.col("node"))).alias("owner")).where("size(nodes) > 1")
+    # Two that both changed a bit to meet are two bits apart.
+    centre = F.col("owner") if radius == 1 else F.array_min("nodes")
+    return meetings.select(centre.alias("b"), F.explode("nodes").alias("a")).where("a <> b").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
