@@ -209,7 +209,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, most_sorted: int = MOST_S
     partial = _sorted_reaches(pieces.where(few), need).where("left >= 0").union(_counted_reaches(pieces.where(~few), need))
     # A context that occurs twice is repeated as a whole.
     whole = contexts.where("n > 1").select("core", "context", F.lit(need).alias("left"), F.lit(need).alias("right"))
-    covered = whole.union(partial).groupBy("core", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    # Stored, so that Spark can split the join's partition where one context holds many of the anchors.
+    covered = materialize(whole.union(partial).groupBy("core", "context").agg(
+        F.max("left").alias("left"), F.max("right").alias("right")))
     core = length - reach + 1
     return found.join(covered, ["core", "context"]).groupBy("doc_id", "copy").agg(F.collect_list(F.struct(
         F.greatest(F.lit(0), F.col("at") - F.col("left")).alias("start"),
