@@ -99,7 +99,8 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 1_00
                         for g in _grams(w, n):
                             grams[" " + g] += c
                 both = words | grams
-                yield pd.DataFrame({"lang": lang, "part": list(both), "n": list(both.values())})
+                if both:
+                    yield pd.DataFrame({"lang": lang, "part": list(both), "n": list(both.values())})
 
     counts = sample.select("lang", "text").mapInPandas(count, "lang string, part string, n long")
     totals = counts.groupBy("lang", "part").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).toPandas()
