@@ -244,9 +244,14 @@ def resolve_roles(
 
 
 def select_roles(df: DataFrame, customer: str | None = None, amount: str | None = None, label: str | None = None) -> DataFrame:
-    """Rename the resolved role columns to ``customer_id``, ``gross_amount`` and ``label``."""
+    """Only the resolved role columns, renamed to ``label``, ``gross_amount`` and ``customer_id``.
+
+    A column that plays two roles takes the later name of these. ``split`` stays where there is one.
+    """
     roles = resolve_roles(df.columns, customer, amount, label)
-    renames = {roles["customer"]: "customer_id"}
+    renames = {roles["label"]: "label"}
     if roles["amount"]:
         renames[roles["amount"]] = "gross_amount"
+    renames[roles["customer"]] = "customer_id"
+    df = df.select(*[c for c in df.columns if c in renames or c == "split"])
     return df.withColumnsRenamed({k: v for k, v in renames.items() if k != v})

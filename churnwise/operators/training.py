@@ -16,7 +16,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -111,15 +111,27 @@ def fit_logistic(
     counts = class_counts(train, label)
     if sorted(k for k, v in counts.items() if v > 0) != [0, 1]:
         raise ValueError("training rows must hold both classes")
-    n = sum(counts.values())
+    return _fit(train, features, label, LogisticRegression(
+        regParam=1.0 / (inverse_regularization * sum(counts.values())), elasticNetParam=0.0, standardization=False,
+        maxIter=max_iter, tol=tol,
+    ))
+
+
+def fit_margin(train: DataFrame, features: Sequence[str] = config.FEATURES, label: str = "label") -> PipelineModel:
+    """The same pipeline with a linear support-vector classifier, which gives decision scores but no probabilities.
+
+    Minimises ``½‖w‖² + Σ hinge loss``; Spark averages the loss, so ``regParam = 1/n``.
+    """
+    n = train.count()
+    return _fit(train, features, label, LinearSVC(regParam=1.0 / max(n, 1), standardization=False, maxIter=500, tol=1e-9))
+
+
+def _fit(train: DataFrame, features: Sequence[str], label: str, classifier) -> PipelineModel:
     stats = {r["feature"]: (float(r["mean"]), float(r["scale"])) for r in standardization(train, features).collect()}
     pipeline = Pipeline(stages=[
         _standardize_stage({f: stats[f] for f in features}),
         VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features"),
-        LogisticRegression(
-            featuresCol="features", labelCol="_label", regParam=1.0 / (inverse_regularization * n),
-            elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-        ),
+        classifier.setFeaturesCol("features").setLabelCol("_label"),
     ])
     # The label is cast outside the pipeline, so the saved model scores unlabelled rows.
     return pipeline.fit(train.withColumn("_label", F.col(label).cast("double")))

@@ -5,18 +5,20 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.functions import scoring as S
 from churnwise.operators import evaluation as ev
+from churnwise.operators import features as feat
 from churnwise.operators import scoring as sc
 from churnwise.operators import training as tr
 from churnwise.plans.common import output_dir, written
 from churnwise.plans.evaluation import labelled_as_of
 from churnwise.plans.features import as_of_features, training_set
-from churnwise.sources.files import write_table
+from churnwise.sources.files import read_csv, write_table
 from churnwise.sources.models import load_model, save_model
 
 
@@ -43,7 +45,9 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_churn_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients (standardised scale) of the L2 logistic regression fitted on the training split."""
-    model = tr.fit_logistic(_materialize(spark, _train_rows(spark, base_dir), "fit_rows"))
+    rows = _materialize(spark, _train_rows(spark, base_dir), "fit_rows")
+    model = tr.fit_logistic(rows)
+    rows.unpersist()
     return spark.createDataFrame(tr.coefficients(model), "term string, coefficient double")
 
 
@@ -95,6 +99,7 @@ def run_training(spark: SparkSession, rows: DataFrame, work_dir: str, holdout_co
     )
     out = report.withColumn("model_version", F.lit(model_version)).withColumn("fallback", F.lit(used_fallback))
     write_table(out, os.path.join(work_dir, "metrics.json"), fmt="json")
+    stored.unpersist()
     return written(spark, None, os.path.join(work_dir, "metrics.json"), fmt="json")
 
 
@@ -138,3 +143,47 @@ def score_with_trained_model(spark: SparkSession, base_dir: str, model_dir: str
         model_dir = output_dir(spark, "churn_model_scoring")
         run_training(spark, labelled_as_of(spark, base_dir), model_dir, "split")
     return score_with_model_dir(spark, base_dir, model_dir)
+
+
+def score_with_margin_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every active customer with a saved support-vector model, whose decision scores become probabilities."""
+    path = output_dir(spark, "margin_model")
+    rows = _materialize(spark, labelled_as_of(spark, base_dir, "train"), "margin_rows")
+    save_model(spark, tr.fit_margin(rows), path)
+    rows.unpersist()
+    scored = load_model(spark, path).model.transform(as_of_features(spark, base_dir))
+    keep = ["customer_id", *config.FEATURES, "decision_score"]
+    scored = scored.withColumn("decision_score", vector_to_array(F.col("rawPrediction"))[1])
+    return sc.score_explained(scored, probability=tr.model_probability(scored), keep=keep)
+
+
+def train_from_csv(spark: SparkSession, folder: str, fallback: bool = False) -> DataFrame:
+    """Fit the churn model on CSV files whose columns may have any names; returns its coefficients.
+
+    ``folder`` holds ``order_lines.csv``, ``support_tickets.csv`` and ``churn_labels.csv``. Customer, amount and
+    label columns are found by name. Without orders or tickets their features are 0; missing labels are an
+    error. With ``fallback``, any failure saves a constant class-0 model instead, which has no coefficients.
+    """
+    path = output_dir(spark, "csv_model")
+    try:
+        orders, tickets = (read_csv(spark, f"{folder}/{name}.csv", required=False, infer=False)
+                           for name in ("order_lines", "support_tickets"))
+        if orders is not None:
+            orders = feat.select_roles(orders)
+            amount = F.col("gross_amount") if "gross_amount" in orders.columns else F.lit(None)
+            orders = orders.select("customer_id", amount.cast("double").alias("gross_amount"), F.lit(None).alias("order_date"))
+        labels = feat.select_roles(read_csv(spark, f"{folder}/churn_labels.csv", infer=False))
+        labels = labels.where("split = 'train'").select("customer_id", F.col("label").cast("int").alias("churn_next_60d"), "split")
+        if orders is None and tickets is None:
+            tickets = labels.where(F.lit(False))
+        features = feat.training_features(orders, tickets if tickets is None else feat.select_roles(tickets))
+        rows = _materialize(spark, feat.training_set(labels, features), "csv_rows")
+        model = tr.fit_logistic(rows)
+        rows.unpersist()
+    except Exception:
+        if not fallback:
+            raise
+        save_model(spark, tr.fallback_model(), path, fallback=True)
+        return spark.createDataFrame([], "term string, coefficient double")
+    save_model(spark, model, path)
+    return spark.createDataFrame(tr.coefficients(model), "term string, coefficient double")

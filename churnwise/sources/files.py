@@ -12,8 +12,9 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     required: bool = True,
+    infer: bool = True,
 ) -> DataFrame | None:
-    """Header CSV scan with a declared schema; an absent optional file gives None."""
+    """Header CSV scan; types are declared, inferred, or else all text. An absent optional file gives None."""
     from churnwise.sources import storage
 
     if not required and not storage.exists(spark, path):
@@ -21,7 +22,7 @@ def read_csv(
     reader = spark.read.option("header", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    else:
+    elif infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 

@@ -150,3 +150,38 @@ def test_train_churn_model_report(spark, sf001):
         assert 0.0 <= r[k] <= 1.0
     p, rec = r["precision"], r["recall"]
     assert abs(r["f1_score"] - (0 if p + rec == 0 else 2 * p * rec / (p + rec))) < 1e-12
+
+
+def test_margin_model_is_near_the_optimum(spark, sf001):
+    from churnwise.plans.evaluation import labelled_as_of
+
+    train = labelled_as_of(spark, sf001, "train")
+    fitted = tr.fit_margin(train).stages[-1]
+    pdf = train.toPandas()
+    x = pdf[list(config.FEATURES)].astype(float).to_numpy()
+    std = x.std(axis=0)
+    x = np.hstack([(x - x.mean(axis=0)) / np.where(std == 0, 1.0, std), np.ones((len(x), 1))])
+    y = np.where(pdf["label"] > 0, 1.0, -1.0)
+    cost = lambda w: 0.5 * w[:-1] @ w[:-1] + np.maximum(0, 1 - y * (x @ w)).sum()
+    # Newton's method on a hinge with a rounded corner, sharper step by step.
+    w, penalty = np.zeros(x.shape[1]), np.diag([1.0] * (x.shape[1] - 1) + [1e-9])
+    for sharp in (2, 10, 50, 200):
+        for _ in range(60):
+            p = 1 / (1 + np.exp(-np.clip(sharp * (1 - y * (x @ w)), -50, 50)))
+            step = np.linalg.solve(penalty + (x * (sharp * p * (1 - p))[:, None]).T @ x + 1e-8 * np.eye(len(w)), penalty @ w - x.T @ (y * p))
+            t = 1.0
+            while t > 1e-6 and cost(w - t * step) > cost(w) + 1.0 / sharp:
+                t /= 2
+            w = w - t * step
+    assert cost(np.append(fitted.coefficients.toArray(), fitted.intercept)) <= 1.05 * cost(w)
+
+
+def test_margin_scores_follow_the_decision(spark, sf001):
+    rows = pt.score_with_margin_model(spark, sf001).collect()
+    assert rows and all((r.decision_score >= 0) == (r.predicted_class == 1) for r in rows)
+
+
+def test_training_from_csv_needs_labels_and_falls_back_on_request(spark, scratch):
+    with pytest.raises(Exception):
+        pt.train_from_csv(spark, scratch)
+    assert pt.train_from_csv(spark, scratch, fallback=True).count() == 0
