@@ -189,7 +189,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, most_sorted: int = MOST_S
     found = stored(_all_anchors(texts, length, reach), "anchors")
     contexts = materialize(found.groupBy("core", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "copy", "at")).alias("example")))
-    cores = contexts.groupBy("core").agg(F.count("*").alias("contexts")).where("contexts > 1")
+    cores = materialize(contexts.groupBy("core").agg(F.count("*").alias("contexts")).where("contexts > 1"))
     compared = contexts.join(cores, "core").groupBy("example.doc_id", "example.copy").agg(
         F.collect_list(F.struct("core", "context", "contexts", F.col("example.at").alias("at"))).alias("wanted"))
 
