@@ -81,3 +81,14 @@ def test_nearest_neighbours_against_brute_force(spark, monkeypatch):
         hits += len(set(best) & set(own["vec_id"]))
     assert hits >= 0.9 * 10 * found["query_id"].nunique()
     assert nearest.nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_fingerprint_bit_by_bit():
+    import xxhash
+
+    text = "Ärger A b\tC  d É\n a B c"
+    words = ["Ärger", "a", "b", "c", "d", "É", "a", "b", "c"]  # only A-Z changes case
+    hashes = [xxhash.xxh64(" ".join(words[i:i + 3]).encode(), seed=42).intdigest() for i in range(7)]
+    expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) > 3.5)
+    assert simhash.fingerprint(text.encode(), 3) == simhash._signed(expected)
+    assert simhash.fingerprint(b"One two", 3) == simhash._signed(xxhash.xxh64(b"one two", seed=42).intdigest())
