@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise import config
@@ -119,6 +119,57 @@ def customer_features(
     return restrict_to_cohort(features, ids)
 
 
+def customer_features_on(wanted: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The five model features for each distinct (customer_id, day) of ``wanted``, as known at the end of that day.
+
+    The same values as :func:`customer_features` with ``as_of`` that day, for any number of days in one
+    pass: orders and tickets are reduced to one row per customer and day, then summed up over the days.
+    Customers without orders or tickets up to the day are left out.
+    """
+    c, one = F.col, F.lit(1).cast("long")
+    days = (
+        orders.select("customer_id", c("order_date").alias("day"), one.alias("orders"), "gross_amount")
+        .unionByName(tickets.select("customer_id", c("ticket_date").alias("day"), one.alias("tickets")), True)
+        .unionByName(wanted.select("customer_id", "day", F.lit(True).alias("wanted")), True)
+        .where("customer_id IS NOT NULL AND day IS NOT NULL")
+        .groupBy("customer_id", "day")
+        .agg(F.sum("orders").alias("orders"), F.sum("gross_amount").alias("amount"), F.count("gross_amount").alias("priced"),
+             F.sum("tickets").alias("tickets"), F.max("wanted").alias("wanted"))
+    )
+    past = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+
+    def so_far(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(past), F.lit(0))
+
+    known = days.select(
+        "customer_id", "day", "wanted",
+        so_far("orders").alias("total_orders"),
+        so_far("amount").alias("total_amount"),
+        so_far("priced").alias("priced"),
+        F.max(F.when(c("orders") > 0, c("day"))).over(past).alias("last_order_date"),
+        so_far("tickets").alias("support_ticket_count"),
+    )
+    return known.where("wanted AND total_orders + support_ticket_count > 0").select(
+        "customer_id", "day", "total_orders", "total_amount",
+        F.coalesce(F.try_divide("total_amount", "priced"), F.lit(0.0)).alias("avg_order_value"),
+        recency_days(c("last_order_date"), c("day")).alias("recency_days"),
+        "support_ticket_count",
+    )
+
+
+def labelled_features_on(days: Sequence[_dt.date], orders: DataFrame, tickets: DataFrame,
+                         horizon_days: int = config.LABEL_HORIZON_DAYS) -> DataFrame:
+    """Features of every active customer on each of ``days``, and ``label``: 1 without an order in the horizon after it."""
+    all_days = F.array(*[F.lit(d) for d in days])
+    people = orders.select("customer_id").union(tickets.select("customer_id")).distinct()
+    features = customer_features_on(people.select("customer_id", F.explode(all_days).alias("day")), orders, tickets)
+    bought = F.col("order_date")
+    before = F.filter(all_days, lambda d: (bought > d) & (bought <= F.date_add(d, horizon_days)))
+    kept = orders.select("customer_id", F.explode(before).alias("day")).distinct().withColumn("_kept", F.lit(0))
+    return features.join(kept, ["customer_id", "day"], "left").select(
+        *features.columns, F.coalesce("_kept", F.lit(1)).alias("label"))
+
+
 def training_features(orders: DataFrame | None, tickets: DataFrame | None) -> DataFrame:
     """Order and ticket aggregates over all history; recency is fixed at 0.
 

@@ -19,8 +19,11 @@ from churnwise.functions import time as T
 from churnwise.functions.stats import safe_ratio
 from churnwise.operators.drift import ks_against_reference
 from churnwise.operators.evaluation import rank_metrics
+from churnwise.operators.features import customer_features_on
 from churnwise.operators.ranks import exact_percentiles
 from churnwise.operators.rollups import OUTCOME_CHECK_COLUMNS, first_deliveries, valid_outcome
+from churnwise.operators.validation import validate_feature_records
+from churnwise.session import materialize
 
 
 def unique_runs(reports: DataFrame) -> DataFrame:
@@ -381,3 +384,32 @@ def score_calibration(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     everything = Window.partitionBy(F.lit(0))
     brier = F.sum("_squares").over(everything) / F.sum("predictions").over(everything)
     return tenths.select("bucket", "predictions", "mean_probability", "churn_rate", brier.alias("brier_score"))
+
+
+def serving_feature_skew(requests: DataFrame, orders: DataFrame, tickets: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per model feature: how far the values that callers send are from the customer's real ones on the request day.
+
+    Valid records of customers with orders or tickets up to that day count, each time they are sent.
+    Features sent as null are left out. Equal records are counted together before the join.
+    """
+    names = list(config.FEATURES)
+    # Stored, so that the bodies are parsed once and their long typing expressions stay in one projection.
+    records = materialize(validate_feature_records(requests, keep=("received_at",))).where("is_valid")
+    sent = (
+        records.groupBy("customer_id", T.utc_date(F.col("received_at")).alias("day"), F.struct(*names).alias("sent"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    real = customer_features_on(sent, orders, tickets).select("customer_id", "day", F.struct(*names).alias("real"))
+    pairs = sent.join(real, ["customer_id", "day"]).select("n", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"sent.{f}").cast("double").alias("sent"),
+                 F.col(f"real.{f}").cast("double").alias("real")) for f in names
+    ]))).where("sent IS NOT NULL")
+    n, gap = F.col("n"), F.abs(F.col("sent") - F.col("real"))
+    total = F.sum("n")
+    return pairs.groupBy("feature").agg(
+        total.alias("records"),
+        F.sum(F.when(gap <= tolerance, n).otherwise(0)).alias("matching"),
+        (F.sum(F.col("sent") * n) / total).alias("mean_sent"),
+        (F.sum(F.col("real") * n) / total).alias("mean_real"),
+        (F.sum(gap * n) / total).alias("mean_abs_difference"),
+    )

@@ -180,6 +180,12 @@ def modeling_snapshot(customers: DataFrame, orders: DataFrame, tickets: DataFram
     )
 
 
+def outlier_limit(orders: DataFrame) -> Column:
+    """Scalar subquery: amounts above the third quartile plus 1.5 times the quartile range are suspicious."""
+    quart = exact_percentiles(orders, [], "gross_amount", [0.25, 0.75], ["q1", "q3"])
+    return quart.select(F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).scalar()
+
+
 def order_quality(orders: DataFrame, customers: DataFrame, snapshot: _dt.date = config.DEFAULT_SNAPSHOT) -> DataFrame:
     """Counts of the known order and customer defects, as one row."""
     c = F.col
@@ -199,9 +205,7 @@ def order_quality(orders: DataFrame, customers: DataFrame, snapshot: _dt.date =
         .agg(F.coalesce(F.sum("count"), F.lit(0)))
         .scalar()
     )
-    quart = exact_percentiles(orders, [], "gross_amount", [0.25, 0.75], ["q1", "q3"])
-    fence = quart.select(c("q3") + F.lit(1.5) * (c("q3") - c("q1"))).scalar()
-    outliers = orders.agg(F.count_if(c("gross_amount") > fence)).scalar()
+    outliers = orders.agg(F.count_if(c("gross_amount") > outlier_limit(orders))).scalar()
     missing = customers.agg(F.struct(
         F.count_if(c("loyalty_tier").isNull()).alias("loyalty"), F.count_if(c("skin_type").isNull()).alias("skin_type"),
     )).scalar()

@@ -133,3 +133,10 @@ def churn_score_drift_by_segment(spark: SparkSession, base_dir: str) -> DataFram
 def served_score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed churn per tenth of served probability, with the overall Brier score: can scores be read as probabilities?"""
     return mon.score_calibration(table(spark, base_dir, "prediction_log"), table(spark, base_dir, "churn_labels"))
+
+
+def serving_feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The features that callers send for scoring against the customer's real ones on the request day."""
+    return mon.serving_feature_skew(
+        table(spark, base_dir, "api_requests"), table(spark, base_dir, "order_lines"), table(spark, base_dir, "support_tickets")
+    )

@@ -3,6 +3,8 @@ training run, and scoring with a reloaded model."""
 
 from __future__ import annotations
 
+import datetime as _dt
+import logging
 import os
 
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +17,7 @@ from churnwise.operators import evaluation as ev
 from churnwise.operators import features as feat
 from churnwise.operators import scoring as sc
 from churnwise.operators import training as tr
-from churnwise.plans.common import output_dir, written
+from churnwise.plans.common import output_dir, table, written
 from churnwise.plans.evaluation import labelled_as_of
 from churnwise.plans.features import as_of_features, training_set
 from churnwise.sources.files import read_csv, write_table
@@ -123,6 +125,42 @@ def train_churn_model_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+QUARTER_ENDS = tuple(_dt.date.fromisoformat(d) for d in (
+    "2024-06-30", "2024-09-30", "2024-12-31", "2025-03-31", "2025-06-30", "2025-09-30"))
+
+
+def churn_backtest(spark: SparkSession, base_dir: str, days: tuple[_dt.date, ...] = QUARTER_ENDS) -> DataFrame:
+    """Retrain on each of ``days`` with what was known then, and test on the customers of the next one.
+
+    A day whose model cannot be fitted is tested with the constant class-0 model instead and flagged.
+    """
+    orders, tickets = table(spark, base_dir, "order_lines"), table(spark, base_dir, "support_tickets")
+    rows = _materialize(spark, feat.labelled_features_on(days, orders, tickets), "backtest_rows")
+    sizes = {r["day"]: r for r in rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("label").alias("label_rate")).collect()}
+    report, scored = [], None
+    for known, tested in zip(days, days[1:]):
+        n_train = sizes[known]["n"] if known in sizes else 0
+        model = tr.fallback_model()
+        is_fallback = True
+        if n_train >= config.MIN_TRAINING_ROWS and 0 < sizes[known]["label_rate"] < 1:
+            try:
+                model, is_fallback = tr.fit_logistic(rows.where(F.col("day") == F.lit(known))), False
+            except Exception:
+                logging.getLogger(__name__).exception("no model for %s", known)
+        result = model.transform(rows.where(F.col("day") == F.lit(tested)))
+        result = result.select(F.col("day").alias("test_date"), "label", tr.model_probability(result).alias("churn_probability"))
+        scored = result if scored is None else scored.union(result)
+        n_test, rate = (sizes[tested]["n"], sizes[tested]["label_rate"]) if tested in sizes else (0, None)
+        report.append((tested, n_train, n_test, is_fallback, rate))
+    quality = ev.rank_metrics(scored, ["test_date"]).select("test_date", "roc_auc", "average_precision")
+    sized = spark.createDataFrame(report, "test_date date, n_train long, n_test long, is_fallback boolean, label_rate double")
+    path = output_dir(spark, "churn_backtest")
+    write_table(sized.join(quality, "test_date", "left"), path)
+    rows.unpersist()
+    return written(spark, None, path)
+
+
 def score_with_model_dir(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
     """Score as-of features with a saved model: rounded probability, class, tier, reasons, version."""
     loaded = load_model(spark, model_dir)
