@@ -82,6 +82,15 @@ def rank_metrics(
     )
 
 
+def best_f1_threshold(scored: DataFrame, keys: Sequence[str], label: str = "label", score: str = "churn_probability") -> DataFrame:
+    """Per ``keys``: the score at or above which predicting class 1 gives the highest F1 (the highest such score on a tie)."""
+    ranked = running_totals(_score_counts(scored, keys, label, score), keys, ["_s"], ["pos", "neg"])
+    tp = F.col("total_pos") - F.col("cum_pos") + F.col("pos")
+    fp = F.col("total_neg") - F.col("cum_neg") + F.col("neg")
+    f1 = 2 * tp / (tp + fp + F.col("total_pos"))
+    return ranked.groupBy(*keys).agg(F.max_by("_s", F.struct(f1, "_s")).alias("threshold"))
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "churn_probability") -> DataFrame:
     """One row: positives, negatives, roc_auc."""
     return rank_metrics(scored, (), label, score).select("positives", "negatives", "roc_auc")

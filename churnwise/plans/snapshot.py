@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions import time as T
+from churnwise.operators import segments as sg
 from churnwise.operators import sessions as se
 from churnwise.operators import snapshot as sn
 from churnwise.operators import validation as V
@@ -59,6 +60,17 @@ def modeling_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return written(spark, None, path)
 
 
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all customers in five behaviour segments, and a profile of each segment beside them."""
+    path = output_dir(spark, "customer_segments")
+    names = ("customer_profiles", "order_lines", "support_tickets", "web_events")
+    write_table(sg.behaviour(*[table(spark, base_dir, n) for n in names], SNAPSHOT), f"{path}/features")
+    write_table(sg.customer_segments(written(spark, None, f"{path}/features")), f"{path}/segments")
+    segments = written(spark, None, f"{path}/segments")
+    write_table(sg.segment_profiles(segments), f"{path}/profiles")
+    return segments
+
+
 def order_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of the known data-quality defects of the order and customer tables."""
     return sn.order_quality(table(spark, base_dir, "order_lines"), table(spark, base_dir, "customer_profiles"), SNAPSHOT)

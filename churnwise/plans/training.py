@@ -15,11 +15,13 @@ from churnwise import config
 from churnwise.functions import scoring as S
 from churnwise.operators import evaluation as ev
 from churnwise.operators import features as feat
+from churnwise.operators import model_selection as ms
 from churnwise.operators import scoring as sc
 from churnwise.operators import training as tr
 from churnwise.plans.common import output_dir, table, written
 from churnwise.plans.evaluation import labelled_as_of
 from churnwise.plans.features import as_of_features, training_set
+from churnwise.plans.snapshot import modeling_snapshot
 from churnwise.sources.files import read_csv, write_table
 from churnwise.sources.models import load_model, save_model
 
@@ -161,6 +163,51 @@ def churn_backtest(spark: SparkSession, base_dir: str, days: tuple[_dt.date, ...
     return written(spark, None, path)
 
 
+def select_snapshot_model(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
+    """Fit each candidate on the train rows of ``snapshot``, choose on the validation rows, report on the test rows.
+
+    Saves the chosen model with its preparation, and beside it the report with the thresholds and each
+    feature's importance.
+    """
+    path = output_dir(spark, "snapshot_model")
+    labelled = snapshot.where("churn_next_60d IS NOT NULL AND split IN ('train', 'validation', 'test')")
+    rows = _materialize(spark, labelled.withColumn("label", F.col("churn_next_60d").cast("double")), "selection_rows")
+    train = rows.where("split = 'train'").drop("label")
+    prepare = ms.preparation(train)
+    models, scored = {}, None
+    for name, classifier in ms.candidates().items():
+        models[name] = prepare.copy().setStages([*prepare.getStages(), classifier]).fit(rows.where("split = 'train'"))
+        out = models[name].transform(rows)
+        out = out.select(F.lit(name).alias("model"), "split", "label", tr.model_probability(out).alias("churn_probability"))
+        scored = out if scored is None else scored.union(out)
+    scored = _materialize(spark, scored, "selection_scores")
+    sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    auc = {(r["model"], r["split"]): r["roc_auc"] for r in ev.rank_metrics(scored, ["model", "split"]).collect()}
+    thresholds = {r["model"]: r["threshold"] for r in ev.best_f1_threshold(
+        scored.where("split = 'validation'"), ["model"]).collect()}
+    chosen = max(models, key=lambda m: auc.get((m, "validation")) or 0.0)
+    report = []
+    for name in models:
+        threshold = thresholds.get(name, 0.5)
+        test = scored.where((F.col("model") == name) & (F.col("split") == "test"))
+        quality = ev.confusion_metrics(test.withColumn("predicted_class", (F.col("churn_probability") >= threshold).cast("int"))).first()
+        report.append((name, *[sizes.get(s, 0) for s in ("train", "validation", "test")], auc.get((name, "validation")),
+                       auc.get((name, "test")), threshold, quality["precision"], quality["recall"], name == chosen))
+    save_model(spark, models[chosen], path)
+    write_table(spark.createDataFrame(ms.feature_importance(models[chosen]), "feature string, importance double"), f"{path}/importance")
+    write_table(spark.createDataFrame(
+        report, "model string, n_train long, n_validation long, n_test long, validation_auc double, test_auc double, "
+                "threshold double, test_precision double, test_recall double, selected boolean"), f"{path}/report")
+    rows.unpersist()
+    scored.unpersist()
+    return written(spark, None, f"{path}/report")
+
+
+def snapshot_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose between a simple and a stronger churn classifier on the wide modelling snapshot."""
+    return select_snapshot_model(spark, modeling_snapshot(spark, base_dir))
+
+
 def score_with_model_dir(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
     """Score as-of features with a saved model: rounded probability, class, tier, reasons, version."""
     loaded = load_model(spark, model_dir)
