@@ -55,10 +55,19 @@ def _norm(v, digits):
 
 
 def rows_of(df: pd.DataFrame, columns, digits: int = 6):
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    """Rows with full-precision values, in the order of their values rounded to ``digits``."""
+    records = df[list(columns)].itertuples(index=False, name=None)
+    ordered = sorted(records, key=lambda r: tuple((x is None, str(x)) for x in (_norm(v, digits) for v in r)))
+    return [tuple(_norm(v, 15) for v in r) for r in ordered]
+
+
+def _same(a, b, digits: int) -> bool:
+    """Equal, with numbers at most one unit of the last compared digit apart. Rounding both would part exact halves."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, int):
+        return a == b or abs(a - b) <= 10.0 ** -digits
+    return a == b
 
 
 def _dates_as_text(df: pd.DataFrame, date_cols) -> pd.DataFrame:
@@ -76,4 +85,4 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6):
     exp = rows_of(_dates_as_text(expected, date_cols), cols, digits)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"\n got {g}\n exp {e}"
+        assert _same(g, e, digits), f"\n got {g}\n exp {e}"
