@@ -42,3 +42,39 @@ def test_finds_copies_and_edited_copies(spark, monkeypatch):
     assert find(items) == expected
     assert find(items.limit(0)) == {}
     assert c.benchmark_matches(docs.limit(0), items).count() == 0
+
+
+def test_finds_every_copy_that_scores_enough(monkeypatch):
+    monkeypatch.setattr(c, "PART_WORDS", 50)
+    pick = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    items = [(k, " ".join(pick.choices(words, k=pick.randint(1, 30)))) for k in range(40)]
+    found = 0
+    for least in (0.3, 0.5, 0.8):
+        index = c.Items(items, least)
+        for _ in range(60):
+            text = pick.choices(words, k=pick.randint(0, 120))
+            for _, item in pick.sample(items, 2):  # made-up edits: words changed, dropped and added
+                edits = pick.random() / 2
+                for w in item.split(" "):
+                    text += pick.choices([[w], [], ["new"], [w, "new"]], [1 - edits, edits / 3, edits / 3, edits / 3])[0]
+                text += pick.choices(words, k=pick.randint(0, 60))
+            encoded = index.encode(" ".join(text))
+            scores = {k: (c.alignment_score(own, encoded), len(own)) for k, own in enumerate(index.words)}
+            expected = {k: s / n for k, (s, n) in scores.items() if s >= max(3, least * n)}
+            assert dict(index.matches(" ".join(text))) == expected
+            found += len(expected)
+    assert found > 100
+
+
+def test_finds_copies_with_evenly_spread_edits(spark):
+    pick = random.Random(9)
+    item = [f"w{k}" for k in pick.sample(range(1000), 40)]
+    # Made-up edits: every fifth word changed, and a word added after every second one.
+    changed = ["new" if k % 5 == 4 else w for k, w in enumerate(item)]
+    added = [x for k, w in enumerate(item) for x in ([w, "new"] if k % 2 and k < 39 else [w])]
+    docs = spark.createDataFrame(
+        [(1, " ".join(item)), (2, " ".join(changed)), (3, " ".join(added))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: round(r.score, 3) for r in c.benchmark_matches(docs, items).collect()}
+    assert found == {1: 1.0, 2: 0.625, 3: 0.525}
