@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -132,6 +132,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         predict, "doc_id long, lang_pred string, score double")
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has any letters to tell a language by; false for null."""
+    return F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def held_out(of: int, remainder: int):
     """Whether a document is kept from training: a fixed share of ids, by their checksum."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder, F.lit(False))

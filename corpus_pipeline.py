@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.contamination import benchmark_matches
-from churnwise.llm.language import UNDETERMINED, identify_language, train_language_model
+from churnwise.llm.language import UNDETERMINED, has_letters, identify_language, train_language_model
 from churnwise.llm.line_runs import remove_repeated_runs
 from churnwise.llm.packing import pack_documents
 from churnwise.llm.simhash import near_duplicates
@@ -24,7 +24,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letters to tell a language by, which includes null and empty texts."""
-    found = identify_language(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:  # nothing is labelled, so the model can't tell any text from one without letters
+        return docs.where(has_letters())
+    found = identify_language(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 

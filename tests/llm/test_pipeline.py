@@ -35,3 +35,12 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
     assert passage not in five.text and five.n_chars == len(five.text)
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.collect()} == kept[-1]
+
+
+def test_documents_without_language_labels_stay(spark, scratch):
+    docs = spark.createDataFrame(
+        [(1, "some words", None), (2, "слова", None), (3, None, None), (4, "", None), (5, "12 _ 34", None), (None, "more", None)],
+        "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, None}
