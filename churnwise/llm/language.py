@@ -137,6 +137,16 @@ def has_letters(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False))
 
 
+def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """The language of each row's own text, whether or not its id is filled and unique."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def predict(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.predict(t)[0] for t in texts], dtype=object)
+
+    return F.pandas_udf(predict, "string")(F.col(text).cast("string"))
+
+
 def held_out(of: int, remainder: int):
     """Whether a document is kept from training: a fixed share of ids, by their checksum."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder, F.lit(False))

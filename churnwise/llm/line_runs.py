@@ -113,26 +113,27 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return runs
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_words: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (doc_id, text) without the later copies of repeated runs: doc_id, text, lines, removed_lines.
 
     The first copy of each run stays; see ``repeated_runs`` for what counts as one. Blank lines go
     with the line above them, and ``lines`` counts the others. Kept lines are unchanged. A text
     whose lines all go becomes empty, a null text stays null, an empty table gives no rows. Rows
-    that repeat both id and text are treated alike. Columns other than these two are ignored.
+    that repeat both id and text are treated alike. Of the other columns, those named in ``keep`` follow.
     """
     runs = repeated_runs(docs, min_words)
     removed = runs.select("document", F.explode(F.sequence("start", (F.col("start") + F.col("size") - 1).cast("int"))).alias(
         "pos")).groupBy("document").agg(F.collect_set("pos").alias("removed"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    split = texts.select(_document().alias("document"), F.split("text", _LINE_BREAK).alias("lines"))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
+    split = texts.select(_document().alias("document"), F.split("text", _LINE_BREAK).alias("lines"), *keep)
     kept = F.expr("array_except(sequence(0, size(lines) - 1), coalesce(removed, array()))")
     return split.join(removed, "document", "left").select(
         F.col("document.doc_id").alias("doc_id"),
         F.when(F.col("removed").isNull(), F.array_join("lines", "\n")).otherwise(
             F.array_join(F.transform(kept, lambda i: F.col("lines")[i]), "\n")).alias("text"),
         F.coalesce(F.size("lines"), F.lit(0)).alias("lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"), *keep)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from churnwise.llm.components import connected_components
 from churnwise.llm.storage import stored
@@ -61,16 +62,18 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (long) of every row of ``docs`` (doc_id, text). A null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, fingerprint (long) and the columns ``keep`` of every row of ``docs`` (doc_id, text). A null text counts as empty."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(x.as_py(), shingle) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(values, pa.int64()), *batch.columns[2:]], ["doc_id", "fingerprint", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(
-        compute, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"), *keep)
+    schema = StructType([StructField("doc_id", LongType()), StructField("fingerprint", LongType()), *rows.schema.fields[2:]])
+    return rows.mapInArrow(compute, schema)
 
 
 def fingerprint_links(nodes: DataFrame, radius: int = 2) -> DataFrame:
@@ -126,6 +129,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_of_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One document of each near-duplicate group of ``docs`` (doc_id, text): doc_id and copy, the xxhash64 of its text.
+
+    It is the one with the smallest doc_id, or one without an id if the group has no others. Groups are
+    linked by fingerprints alone, so ids may be null or repeated.
+    """
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy")
+    prints = fingerprints(docs.withColumn("copy", F.xxhash64("text")), shingle, ("copy",))
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min(named).alias("first")).withColumn("node", F.col("fingerprint")))
+    groups = connected_components(fingerprint_links(nodes.select("node", "fingerprint"), radius))
+    return nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(
+        F.min("first").alias("first")).select("first.doc_id", "first.copy")
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

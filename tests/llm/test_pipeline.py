@@ -44,3 +44,23 @@ def test_documents_without_language_labels_stay(spark, scratch):
     kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, scratch):
+    pick = random.Random(7)
+    words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(5000)]
+    text = lambda n: " ".join(pick.choices(words, k=n))
+    passage, item = text(70), text(30)
+    table = lambda rows: spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    result = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, table(rows), scratch).collect()), key=str)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    a, b, c, d = (text(60) for _ in range(4))
+    rows = [(1, a), (1, a), (1, None), (None, b), (None, "")]
+    assert result(corpus_pipeline.keep_known_languages, rows) == sorted([(1, a), (1, a), (None, b)], key=str)
+    rows = [(1, passage), (2, f"{passage}\n{a}"), (2, b), (3, passage), (3, c)]
+    assert result(corpus_pipeline.drop_repeated_lines, rows) == sorted([(1, passage), (2, a), (2, b), (3, c)], key=str)
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, c), (None, c), (None, d), (None, d)]
+    assert result(corpus_pipeline.keep_one_of_near_duplicates, rows) == sorted([(1, a), (1, b), (2, c), (None, d)], key=str)
+    rows = [(1, f"{a} {item}"), (1, b), (None, f"{c} {item}"), (None, d)]
+    assert result(corpus_pipeline.drop_benchmark_leaks, rows) == sorted([(1, b), (None, d)], key=str)
