@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.language import held_out
+from churnwise.llm.samples import labelled_sample
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
@@ -71,7 +72,7 @@ def fit_hinge(rows: list[np.ndarray], ratios: np.ndarray, labels: np.ndarray, co
     return weights, bias
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve through margins, by Newton's method with a weak prior."""
     x = np.column_stack([margins, np.ones_like(margins)])
     beta = np.array([1.0, 0.0])
@@ -99,7 +100,7 @@ def train_quality_model(labelled: DataFrame, documents_per_class: int = 4_000, m
         known = sum(sizes.values())
         rate = (sizes.get(1, 0) + 0.5) / (known + 1)
         return QualityModel({}, np.zeros(0), np.zeros(0), offset=float(np.log(rate / (1 - rate))))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    place = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("quality") == 1, min(1.0, documents_per_class / sizes[1])).otherwise(
         min(1.0, documents_per_class / sizes[0]))
     sample = labelled.withColumn("place", place / share).where("place < 1").select("text", "quality", "place")
@@ -129,7 +130,7 @@ def train_quality_model(labelled: DataFrame, documents_per_class: int = 4_000, m
     model.weights = ratios * weights
     rest = fit if fit.all() else ~fit
     margins = np.array([model.margin(r) for r, own in zip(rows, rest) if own])
-    model.slope, model.offset = _calibrate(margins, labels[rest])
+    model.slope, model.offset = calibrate(margins, labels[rest])
     return model
 
 
@@ -148,10 +149,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         score, "doc_id long, score double")
 
 
-def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_quality(spark: SparkSession, sf_dir: str, documents_per_class: int = 4_000) -> DataFrame:
     """Quality of the whole ``documents`` table; a third of the ids is never learned from."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out(3, 1)))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(3, 1))
+    model = train_quality_model(labelled_sample(docs, labels, "quality", documents_per_class), documents_per_class)
     return score_quality(docs, model).select(
         "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
