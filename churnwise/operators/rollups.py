@@ -188,13 +188,24 @@ def outcome_aggs() -> list[Column]:
 OUTCOME_CHECK_COLUMNS = ("conversion", "interaction_count", "revenue_retention")
 
 
+def merged_outcome_aggs() -> list[Column]:
+    """Aggregates of :func:`outcome_aggs` again, from those of parts of the events."""
+    return [{"min": F.min, "max": F.max}.get(c[-3:], F.sum)(c).alias(c) for c in (
+        "events", "interactions", "conversions", "revenue_count", "revenue_sum", "revenue_min", "revenue_max",
+        "lift_count", "lift_sum", "lift_min", "lift_max")]
+
+
+def merged_daily_outcome_aggs() -> list[Column]:
+    return [F.sum(c).alias(c) for c in ("events", "conversions", "interactions", "revenue_sum")]
+
+
 def first_deliveries(
     events: DataFrame,
     key: str = "event_id",
     arrival: str = "ingested_at",
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``key``: its earliest arrival (redeliveries carry the same content).
+    """One row per ``key``: its earliest arrival, and of several at that time the earliest event.
 
     The first copy is carried as one struct, which the optimizer cannot prune
     through the aggregation, so ``columns`` names what the caller reads (the key
@@ -204,7 +215,8 @@ def first_deliveries(
         keep = list(events.columns)
     else:
         keep = [key, arrival] + [c for c in dict.fromkeys(columns) if c not in (key, arrival)]
-    return events.groupBy(key).agg(F.min_by(F.struct(*keep), F.col(arrival)).alias("_e")).select("_e.*")
+    first = F.min_by(F.struct(*keep), F.struct(arrival, "event_time"))
+    return events.groupBy(key).agg(first.alias("_e")).select("_e.*")
 
 
 def campaign_outcomes(events: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -213,11 +225,27 @@ def campaign_outcomes(events: DataFrame, dedupe: bool = True) -> DataFrame:
         events = first_deliveries(
             events, columns=("campaign_id", "risk_level", "churn_lift") + OUTCOME_CHECK_COLUMNS
         )
-    valid = events.where(valid_outcome())
-    keyed = valid.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
-        "risk_level", outcome_key(F.col("risk_level"))
+    return outcome_rollup(events.where(valid_outcome()))
+
+
+def _keyed(events: DataFrame) -> DataFrame:
+    return events.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
+        "risk_level", outcome_key(F.col("risk_level")))
+
+
+def outcome_rollup(events: DataFrame) -> DataFrame:
+    """Outcome aggregates of valid first deliveries by campaign and risk level."""
+    return _keyed(events).groupBy("campaign_id", "risk_level").agg(*outcome_aggs())
+
+
+def daily_outcome_rollup(events: DataFrame) -> DataFrame:
+    """Daily outcome aggregates of valid first deliveries that were in time."""
+    return _keyed(events).groupBy(T.utc_date(F.col("event_time")).alias("day"), "campaign_id", "risk_level").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("conversion")).alias("conversions"),
+        F.coalesce(F.sum("interaction_count"), F.lit(0)).cast("long").alias("interactions"),
+        F.coalesce(F.sum("revenue_retention"), F.lit(0.0)).alias("revenue_sum"),
     )
-    return keyed.groupBy("campaign_id", "risk_level").agg(*outcome_aggs())
 
 
 def daily_outcomes(events: DataFrame, allowance_hours: int = 48) -> DataFrame:
@@ -228,13 +256,4 @@ def daily_outcomes(events: DataFrame, allowance_hours: int = 48) -> DataFrame:
     """
     deadline = T.day_start(F.col("event_time")) + F.expr(f"INTERVAL {24 + allowance_hours} HOURS")
     first = first_deliveries(events, columns=("event_time", "campaign_id", "risk_level") + OUTCOME_CHECK_COLUMNS)
-    first = first.where(F.col("ingested_at") <= deadline).where(valid_outcome())
-    keyed = first.withColumn("campaign_id", outcome_key(F.col("campaign_id"))).withColumn(
-        "risk_level", outcome_key(F.col("risk_level"))
-    )
-    return keyed.groupBy(T.utc_date(F.col("event_time")).alias("day"), "campaign_id", "risk_level").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("conversion")).alias("conversions"),
-        F.coalesce(F.sum("interaction_count"), F.lit(0)).cast("long").alias("interactions"),
-        F.coalesce(F.sum("revenue_retention"), F.lit(0.0)).alias("revenue_sum"),
-    )
+    return daily_outcome_rollup(first.where(F.col("ingested_at") <= deadline).where(valid_outcome()))

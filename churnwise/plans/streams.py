@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import time as T
 from churnwise.operators import monitoring as mon
+from churnwise.operators import responses as re
+from churnwise.operators import rolling as ro
 from churnwise.operators import rollups as ru
 from churnwise.operators import sessions as se
 from churnwise.plans.common import output_dir
 from churnwise.sources.tables import read_table, read_table_stream
 from churnwise.streaming import jobs
-from churnwise.streaming.sinks import latest_by_key, read_epochs
+from churnwise.streaming.sinks import latest_by_key, newest_epoch, read_epochs
 
 NOW = {"availableNow": True}
 
@@ -79,13 +81,9 @@ def run_outcome_metrics_stream(spark: SparkSession, base_dir: str, root: str | N
         files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume, given the same ``root``) the stream over what is available and return its result."""
     sink, ck = _paths(spark, "outcome_metrics_stream", root)
-    qsink, qck = _paths(spark, "outcome_quarantine_stream", root)
-    src = _source(spark, base_dir, "outcome_events", files_per_trigger)
-    rollup = jobs.start_update_rollup(jobs.outcome_metrics_stream(src), sink, ck, NOW)
-    quarantine = jobs.start_append(jobs.outcome_quarantine_stream(src), qsink, qck, NOW)
-    rollup.awaitTermination()
-    quarantine.awaitTermination()
-    return latest_by_key(spark, sink, ["campaign_id", "risk_level"], jobs.OUTCOME_COLUMNS)
+    first = jobs.first_deliveries_stream(_source(spark, base_dir, "outcome_events", files_per_trigger))
+    jobs.start_foreach(first, jobs.outcome_writer(sink), ck, NOW, mode="update").awaitTermination()
+    return newest_epoch(spark, os.path.join(sink, "rollup"))
 
 
 def _emitted(spark: SparkSession, sink: str, stream_df: DataFrame) -> DataFrame:
@@ -101,13 +99,11 @@ def run_daily_outcomes_stream(spark: SparkSession, base_dir: str, root: str | No
         files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume, given the same ``root``) the stream over what is available and return its result."""
     sink, ck = _paths(spark, "daily_outcomes_stream", root)
-    stream_df = jobs.daily_outcomes_stream(_source(spark, base_dir, "outcome_events", files_per_trigger))
-    jobs.start_append(stream_df, sink, ck, NOW).awaitTermination()
-    emitted = _emitted(spark, sink, stream_df)
-    closed_days = emitted.select("day").distinct()
-    events = read_table(spark, base_dir, "outcome_events")
-    still_open = events.join(closed_days, T.utc_date(F.col("event_time")) == closed_days["day"], "left_anti")
-    return emitted.unionByName(ru.daily_outcomes(still_open).select(*jobs.DAILY_OUTCOME_COLUMNS))
+    first = jobs.first_deliveries_stream(_source(spark, base_dir, "outcome_events", files_per_trigger))
+    jobs.start_foreach(first, jobs.daily_outcomes_writer(sink), ck, NOW, mode="update").awaitTermination()
+    # The end of the input closes the days whose allowance is still running.
+    still_open = newest_epoch(spark, os.path.join(sink, "open"))
+    return spark.read.schema(still_open.schema).parquet(os.path.join(sink, "days")).drop("_epoch").unionByName(still_open)
 
 
 def service_health_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,6 +124,48 @@ def run_service_health_stream(spark: SparkSession, base_dir: str, root: str | No
     return emitted.unionByName(mon.service_health(still_open).select(*jobs.HEALTH_COLUMNS))
 
 
+def rolling_error_rate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each path's error rate over the last 24 hours, every five minutes, written once its requests are complete."""
+    return run_rolling_error_rate_stream(spark, base_dir)
+
+
+def run_rolling_error_rate_stream(spark: SparkSession, base_dir: str, root: str | None = None,
+        files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume, given the same ``root``) the stream over what is available and return its result."""
+    sink, ck = _paths(spark, "rolling_error_rate_stream", root)
+    panes = jobs.error_rate_panes_stream(_source(spark, base_dir, "api_requests", files_per_trigger))
+    jobs.start_foreach(panes, jobs.error_rate_writer(sink), ck, NOW).awaitTermination()
+    # The end of the input completes the last panes, and with them all windows that still hold a request.
+    recent = newest_epoch(spark, os.path.join(sink, "recent"))
+    until = recent.agg(F.max("pane_end")).first()[0]
+    log = read_table(spark, base_dir, "api_requests")
+    if until is None:
+        return ro.rolling_error_rates(ro.request_panes(log))
+    rest = ro.request_panes(log.where(F.col("received_at") >= F.lit(until)))
+    emitted = spark.read.parquet(os.path.join(sink, "windows")).drop("_epoch")
+    return emitted.unionByName(ro.rolling_error_rates(recent.unionByName(rest), after=until))
+
+
+def campaign_response_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opens, clicks and purchases in the 48 hours after each campaign send, written once they are final."""
+    return run_campaign_response_stream(spark, base_dir)
+
+
+def run_campaign_response_stream(spark: SparkSession, base_dir: str, root: str | None = None,
+        files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume, given the same ``root``) the stream over what is available and return its result."""
+    sink, ck = _paths(spark, "campaign_response_stream", root)
+    stream_df = re.campaign_responses(*[
+        _source(spark, base_dir, name, files_per_trigger) for name in ("campaign_sends", "web_events")])
+    jobs.start_append(stream_df, sink, ck, NOW).awaitTermination()
+    emitted = _emitted(spark, sink, stream_df)
+    # The end of the input closes the windows of the latest sends, which are joined to the events since the first of them.
+    waiting = read_table(spark, base_dir, "campaign_sends").join(emitted.select("send_id"), "send_id", "left_anti")
+    since = waiting.agg(F.min("sent_at")).first()[0]
+    events = read_table(spark, base_dir, "web_events")
+    return emitted.unionByName(re.campaign_responses(waiting, events.where(F.col("event_time") >= F.lit(since))))
+
+
 def web_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions written once they can no longer change, tolerating a day of lateness."""
     return run_web_sessions_stream(spark, base_dir)

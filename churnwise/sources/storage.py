@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def mtime_seconds(spark: SparkSession, path: str) -> int | None:
     """Modification time of ``path`` in whole seconds, or None when it is absent."""
     fs, p = _fs_path(spark, path)

@@ -9,7 +9,7 @@ corresponding batch job compute the same numbers.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnwise.functions import time as T
 from churnwise.operators import monitoring as mon
+from churnwise.operators import rolling as ro
 from churnwise.operators import rollups as ru
 from churnwise.operators import scoring as sc
-from churnwise.streaming.sinks import epoch_writer
+from churnwise.sources import storage
+from churnwise.streaming.sinks import carry_forward, epoch_path, epoch_writer
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 REQUEST_METRIC_COLUMNS = ["method", "path", "status_code", "requests", "errors", "sum_ms", "min_ms", "max_ms",
                           "bucket_counts"]
 PREDICTION_METRIC_COLUMNS = ["prediction_type", "predictions", "positive_predictions", "bucket_counts"]
-OUTCOME_COLUMNS = ["campaign_id", "risk_level", "events", "interactions", "conversions", "revenue_count",
-                   "revenue_sum", "revenue_min", "revenue_max", "lift_count", "lift_sum", "lift_min", "lift_max"]
-DAILY_OUTCOME_COLUMNS = ["day", "campaign_id", "risk_level", "events", "conversions", "interactions", "revenue_sum"]
 HEALTH_COLUMNS = ["window_start", "requests", "success_rate", "error_5xx_rate", "p95_ms", "health_failures", "alert"]
 SESSION_COLUMNS = ["customer_id", "session_start", "session_end", "events", "product_views", "cart_adds",
                    "purchases", "abandoned_cart"]
@@ -60,28 +59,68 @@ def prediction_metrics_stream(predictions: DataFrame) -> DataFrame:
     )
 
 
-def outcome_metrics_stream(events: DataFrame) -> DataFrame:
-    """Outcome rollup over valid events, each event id counted once whenever its copies arrive.
+def first_deliveries_stream(events: DataFrame, key: str = "event_id",
+                            order: Sequence[str] = ("ingested_at", "event_time")) -> DataFrame:
+    """The first delivered row of each ``key``, in the micro-batch in which the key appears (update mode).
 
-    The id state is unbounded by design (a redelivery may come at any time); the
-    RocksDB state store keeps it on local disk with checkpointed changelogs.
+    The state keeps each key's first row and the time of its first batch, so later copies change
+    nothing, whenever they arrive, and among the copies of one batch the smallest ``order`` decides. A
+    replayed batch has its old batch time and gives the same rows. The state has no expiry, as a copy
+    may come at any time and with another event time.
     """
-    first = events.dropDuplicates(["event_id"]).where(ru.valid_outcome())
-    keyed = first.withColumn("campaign_id", ru.outcome_key(F.col("campaign_id"))).withColumn(
-        "risk_level", ru.outcome_key(F.col("risk_level"))
-    )
-    return keyed.groupBy("campaign_id", "risk_level").agg(*ru.outcome_aggs())
+    first = events.withColumn("_batch", F.current_timestamp()).groupBy(key).agg(
+        F.min_by(F.struct(*events.columns), F.struct(*order)).alias("_first"), F.min("_batch").alias("_batch"))
+    return first.where(F.col("_batch") == F.current_timestamp()).select("_first.*")
+
+
+def _store_batch(batch: DataFrame, path: str, epoch_id: int) -> DataFrame:
+    """The batch, written once and read back, so that the stateful part of the query runs once."""
+    epoch_writer(path)(batch, epoch_id)
+    return batch.sparkSession.read.schema(batch.schema).parquet(epoch_path(path, epoch_id))
+
+
+def outcome_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for first deliveries: the outcome rollup, and invalid events in quarantine.
+
+    One set of deliveries feeds both, so an event is in exactly one of them. ``rollup`` holds the totals
+    after each batch, ``quarantine`` the invalid events of each batch with the rules they break.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        events = _store_batch(batch, os.path.join(path, "deliveries"), epoch_id)
+        carry_forward(ru.outcome_rollup(events.where(ru.valid_outcome())), os.path.join(path, "rollup"), epoch_id,
+                      ["campaign_id", "risk_level"], ru.merged_outcome_aggs())
+        invalid = events.where(~ru.valid_outcome()).withColumn("error_fields", F.array_compact(F.array(
+            F.when(F.col("conversion").isNull(), F.lit("conversion")),
+            F.when(F.col("interaction_count") < 0, F.lit("interaction_count")),
+            F.when(F.col("revenue_retention") < 0, F.lit("revenue_retention")),
+        )))
+        epoch_writer(os.path.join(path, "quarantine"))(invalid, epoch_id)
+
+    return write
 
 
-def outcome_quarantine_stream(events: DataFrame) -> DataFrame:
-    """Invalid outcome events (first delivery of each id) with the rules they break."""
-    first = events.dropDuplicates(["event_id"]).where(~ru.valid_outcome())
-    errors = F.array_compact(F.array(
-        F.when(F.col("conversion").isNull(), F.lit("conversion")),
-        F.when(F.col("interaction_count") < 0, F.lit("interaction_count")),
-        F.when(F.col("revenue_retention") < 0, F.lit("revenue_retention")),
-    ))
-    return first.withColumn("error_fields", errors)
+def daily_outcomes_writer(path: str, allowance_hours: int = 48) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for first deliveries: daily outcome rows, each day written once to ``days``.
+
+    An event counts if its first delivery came within the allowance after its UTC day. Rows arrive in
+    order of ``ingested_at``, so a day is complete once a later arrival than its deadline was seen. Until
+    then its totals are carried from batch to batch in ``open``.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        events = _store_batch(batch, os.path.join(path, "deliveries"), epoch_id)
+        on_time = F.col("ingested_at") <= day_deadline(F.col("event_time"), allowance_hours)
+        totals = carry_forward(
+            ru.daily_outcome_rollup(events.where(on_time & ru.valid_outcome())), os.path.join(path, "totals"), epoch_id,
+            ["day", "campaign_id", "risk_level"], ru.merged_daily_outcome_aggs(), before=os.path.join(path, "open"))
+        latest = events.agg(F.max("ingested_at")).first()[0]
+        complete = F.lit(False) if latest is None else (
+            F.timestamp_seconds((F.unix_date("day") + 1) * 86_400 + allowance_hours * 3600) < F.lit(latest))
+        epoch_writer(os.path.join(path, "days"))(totals.where(complete), epoch_id)
+        epoch_writer(os.path.join(path, "open"))(totals.where(~complete), epoch_id)
+
+    return write
 
 
 def start_update_rollup(df: DataFrame, sink: str, checkpoint: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -118,33 +157,6 @@ def _first_copies(events: DataFrame, keys: list[str], bounded: bool) -> DataFram
     return events.dropDuplicates(keys)
 
 
-def daily_outcomes_stream(events: DataFrame, allowance_hours: int = 48, bounded_dedupe: bool = True) -> DataFrame:
-    """Daily outcome windows; an event counts only if it arrives within the allowance after its day ends.
-
-    The arrival rule is a row filter, so the result does not depend on trigger sizes. The
-    watermark (a day plus the allowance) bounds the de-duplication and window
-    state and closes a day once no counted event can still arrive for it.
-    """
-    delay = f"{24 + allowance_hours} hours"
-    on_time = events.withWatermark("event_time", delay).where(
-        F.col("ingested_at") <= day_deadline(F.col("event_time"), allowance_hours))
-    valid = _first_copies(on_time, ["event_id"], bounded_dedupe).where(ru.valid_outcome())
-    keyed = valid.withColumn("campaign_id", ru.outcome_key(F.col("campaign_id"))).withColumn(
-        "risk_level", ru.outcome_key(F.col("risk_level"))
-    )
-    daily = keyed.groupBy(F.window("event_time", "1 day"), "campaign_id", "risk_level").agg(*daily_outcome_aggs())
-    return daily.select(T.utc_date(F.col("window.start")).alias("day"), *DAILY_OUTCOME_COLUMNS[1:])
-
-
-def daily_outcome_aggs() -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("conversion")).alias("conversions"),
-        F.coalesce(F.sum("interaction_count"), F.lit(0)).cast("long").alias("interactions"),
-        F.coalesce(F.sum("revenue_retention"), F.lit(0.0)).alias("revenue_sum"),
-    ]
-
-
 def service_health_counts_stream(requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Request counts per UTC hour and latency value, emitted once the hour is complete.
 
@@ -184,9 +196,37 @@ def health_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_foreach(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
-                  trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Start an append-mode query whose batches go through ``writer``."""
-    return _start(df, checkpoint, "append", trigger, foreach=writer)
+                  trigger: dict = DEFAULT_TRIGGER, mode: str = "append") -> StreamingQuery:
+    """Start a query whose batches go through ``writer``."""
+    return _start(df, checkpoint, mode, trigger, foreach=writer)
+
+
+def error_rate_panes_stream(requests: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Five-minute request counts per path, each emitted once it is complete."""
+    return ro.request_panes(requests.withWatermark("received_at", delay))
+
+
+def error_rate_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for :func:`error_rate_panes_stream`: the rolling windows that the new panes complete.
+
+    A batch holds all panes up to its last one, so windows up to there are final and go to ``windows``. The
+    panes of the last 24 hours are carried in ``recent``, and no request is read or counted again.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark, recent = batch.sparkSession, os.path.join(path, "recent")
+        panes, before = _store_batch(batch, os.path.join(path, "panes"), epoch_id), None
+        until = panes.agg(F.max("pane_end")).first()[0]
+        if storage.exists(spark, epoch_path(recent, epoch_id - 1)):
+            known = spark.read.schema(panes.schema).parquet(epoch_path(recent, epoch_id - 1))
+            before = known.agg(F.max("pane_end")).first()[0]
+            panes = panes.union(known)
+        if until is not None:
+            epoch_writer(os.path.join(path, "windows"))(ro.rolling_error_rates(panes, before, until), epoch_id)
+            panes = panes.where(F.col("pane_end") > F.lit(until) - F.expr(f"INTERVAL {ro.LENGTH}"))
+        epoch_writer(recent)(panes, epoch_id)
+
+    return write
 
 
 def web_sessions_stream(events: DataFrame, lateness_hours: int = 24, gap: str = "30 minutes",

@@ -1,7 +1,9 @@
 """Streams equal their batch jobs after arriving in several files and a restart from the checkpoint."""
 
 import os
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,27 +13,16 @@ from churnwise.operators import rollups as ru
 from churnwise.operators import scoring as sc
 from churnwise.operators import sessions as se
 from churnwise.plans import streams as st
-from tests.compare import assert_same
+from churnwise.plans.reference_sql import load
+from tests.compare import assert_same, duckdb_result
 
 PARTS = 4
 
 
-CONTENT = {"outcome_events": ["customer_id", "event_time", "campaign_id", "conversion"]}
-
-
-def _without_conflicting_ids(pdf, name):
-    """Drop ids whose copies disagree in content: which of them is the first delivery inside one
-    arrival batch is not defined. Redeliveries, nulls, late rows and case variants all stay."""
-    if name not in CONTENT or "event_id" not in pdf:
-        return pdf
-    spread = pdf.groupby("event_id")[CONTENT[name]].nunique(dropna=False).max(axis=1)
-    return pdf[~pdf.event_id.isin(spread[spread > 1].index)]
-
-
 def _stage(src_dir, dest_dir, name, arrival, parts):
     """Write ``name`` into ``dest_dir/<name>.parquet/`` as ``parts`` files in arrival order."""
-    pdf = pd.read_parquet(os.path.join(src_dir, f"{name}.parquet")).sort_values(arrival, kind="stable")
-    pdf = _without_conflicting_ids(pdf, name)
+    pdf = pd.read_parquet(os.path.join(src_dir, f"{name}.parquet"))
+    pdf = pdf.sort_values([arrival, "event_time"] if "event_time" in pdf else arrival, kind="stable")
     folder = os.path.join(dest_dir, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     size = -(-len(pdf) // PARTS)
@@ -69,17 +60,37 @@ def test_prediction_metrics_stream(spark, src, scratch):
     assert_same(got, exp.toPandas())
 
 
+def _first_rows(spark, table):
+    """First deliveries picked one by one: smallest arrival time, then smallest event time."""
+    first = {}
+    for row in sorted(table.collect(), key=lambda r: (r.ingested_at, r.event_time)):
+        first.setdefault(row.event_id, row)
+    return spark.createDataFrame(list(first.values()), table.schema)
+
+
 def test_outcome_metrics_stream(spark, src, scratch):
     got, table = _run_in_two_goes(st.run_outcome_metrics_stream, spark, src, scratch, "outcome_events", "ingested_at")
-    assert_same(got, ru.campaign_outcomes(table).toPandas())
-    quarantined = spark.read.parquet(os.path.join(scratch, "state", "outcome_quarantine_stream", "output"))
-    invalid = ru.first_deliveries(table).where(~ru.valid_outcome())
-    assert quarantined.count() == invalid.count()
+    first = _first_rows(spark, table)
+    assert_same(got, ru.campaign_outcomes(first, dedupe=False).toPandas())
+    assert_same(ru.campaign_outcomes(table), ru.campaign_outcomes(first, dedupe=False).toPandas())
+    quarantined = spark.read.parquet(os.path.join(scratch, "state", "outcome_metrics_stream", "output", "quarantine"))
+    invalid = first.where(~ru.valid_outcome())
+    assert invalid.count() > 0
+    assert sorted(r.event_id for r in quarantined.collect()) == sorted(r.event_id for r in invalid.collect())
 
 
 def test_daily_outcomes_stream(spark, src, scratch):
     got, table = _run_in_two_goes(st.run_daily_outcomes_stream, spark, src, scratch, "outcome_events", "ingested_at")
-    assert_same(got, ru.daily_outcomes(table).toPandas())
+    first = _first_rows(spark, table)
+    assert_same(got, ru.daily_outcomes(first).toPandas())
+    days = spark.read.parquet(os.path.join(scratch, "state", "daily_outcomes_stream", "output", "days"))
+    assert days.count() > 0 and days.groupBy("day").agg(F.countDistinct("_epoch").alias("n")).where("n > 1").count() == 0
+
+
+def test_outcomes_in_one_batch(spark, src):
+    first = _first_rows(spark, spark.read.parquet(os.path.join(src, "outcome_events.parquet")))
+    assert_same(st.outcome_metrics_stream(spark, src), ru.campaign_outcomes(first, dedupe=False).toPandas())
+    assert_same(st.daily_outcomes_stream(spark, src), ru.daily_outcomes(first).toPandas())
 
 
 def test_service_health_stream(spark, src, scratch):
@@ -87,6 +98,35 @@ def test_service_health_stream(spark, src, scratch):
     assert_same(got, mon.service_health(table).toPandas())
 
 
+def test_rolling_error_rate_stream(spark, src, scratch):
+    got, table = _run_in_two_goes(st.run_rolling_error_rate_stream, spark, src, scratch, "api_requests", "received_at")
+    emitted = spark.read.parquet(os.path.join(scratch, "state", "rolling_error_rate_stream", "output", "windows"))
+    assert emitted.select("_epoch").distinct().count() > 1
+    step, pdf = pd.Timedelta("5min"), table.select("received_at", "path", "status_code").toPandas()
+    counts = Counter()
+    for (start, path), rows in pdf.groupby([pdf.received_at.dt.floor(step), "path"]):
+        for k in range(1, 289):
+            counts[start + k * step, path] += np.array([len(rows), (rows.status_code >= 500).sum()])
+    exp = pd.DataFrame([(t, p, n, e, e / n, e / n > 0.01) for (t, p), (n, e) in counts.items()], columns=got.columns)
+    assert_same(got, exp)
+
+
+def _stage_responses(src, base, parts):
+    _stage(src, base, "campaign_sends", "sent_at", parts)
+    _stage(src, base, "web_events", "ingested_at", parts)
+
+
+def test_campaign_response_stream(spark, src, scratch):
+    base, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    _stage_responses(src, base, range(0, 2))
+    st.run_campaign_response_stream(spark, base, root=root, files_per_trigger=1)
+    _stage_responses(src, base, range(2, PARTS))
+    got = st.run_campaign_response_stream(spark, base, root=root, files_per_trigger=1)
+    emitted = spark.read.parquet(os.path.join(root, "campaign_response_stream", "output"))
+    assert 0 < emitted.count() < got.count()
+    assert_same(got, duckdb_result(src, load("campaign_responses")))
+
+
 def test_web_sessions_stream(spark, src, scratch):
     got, table = _run_in_two_goes(st.run_web_sessions_stream, spark, src, scratch, "web_events", "ingested_at")
     assert_same(got, se.session_table(se.usable_events(table)).toPandas())
