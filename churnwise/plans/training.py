@@ -107,10 +107,22 @@ def run_training(spark: SparkSession, rows: DataFrame, work_dir: str, holdout_co
     return written(spark, None, os.path.join(work_dir, "metrics.json"), fmt="json")
 
 
-def train_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The training run: all-history features, seeded stratified hold-out, fit, metrics, saved model."""
-    tagged = tr.stratified_split(training_set(spark, base_dir))
-    report = run_training(spark, tagged, output_dir(spark, "churn_model"), "holdout")
+def train_churn_model(spark: SparkSession, base_dir: str, fallback: bool = False, model_dir: str | None = None) -> DataFrame:
+    """The training run: all-history features, seeded stratified hold-out, fit, metrics, saved model.
+
+    With ``fallback``, any failure (too few rows, a single class, missing tables) saves a constant class-0
+    model instead, flagged as such. It has no metrics, so there are no rows then.
+    """
+    path = model_dir or output_dir(spark, "churn_model")
+    try:
+        report = run_training(spark, tr.stratified_split(training_set(spark, base_dir)), path, "holdout")
+    except Exception:
+        if not fallback:
+            raise
+        logging.getLogger(__name__).exception("training failed; saving the fallback model")
+        save_model(spark, tr.fallback_model(), path, fallback=True)
+        report = spark.createDataFrame([], "n_rows long, n_train long, n_test long, test_positives long, accuracy double, "
+                                           "precision double, recall double, f1_score double, roc_auc double")
     return report.select(
         F.col("n_rows").cast("long"), F.col("n_train").cast("long"), F.col("n_test").cast("long"),
         F.col("test_positives").cast("long"), "accuracy", "precision", "recall", "f1_score", "roc_auc",
@@ -163,13 +175,13 @@ def churn_backtest(spark: SparkSession, base_dir: str, days: tuple[_dt.date, ...
     return written(spark, None, path)
 
 
-def select_snapshot_model(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
+def select_snapshot_model(spark: SparkSession, snapshot: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Fit each candidate on the train rows of ``snapshot``, choose on the validation rows, report on the test rows.
 
-    Saves the chosen model with its preparation, and beside it the report with the thresholds and each
-    feature's importance.
+    Saves the chosen model with its preparation and threshold, and beside it the report and each feature's
+    importance.
     """
-    path = output_dir(spark, "snapshot_model")
+    path = model_dir or output_dir(spark, "snapshot_model")
     labelled = snapshot.where("churn_next_60d IS NOT NULL AND split IN ('train', 'validation', 'test')")
     rows = _materialize(spark, labelled.withColumn("label", F.col("churn_next_60d").cast("double")), "selection_rows")
     train = rows.where("split = 'train'").drop("label")
@@ -193,7 +205,7 @@ def select_snapshot_model(spark: SparkSession, snapshot: DataFrame) -> DataFrame
         quality = ev.confusion_metrics(test.withColumn("predicted_class", (F.col("churn_probability") >= threshold).cast("int"))).first()
         report.append((name, *[sizes.get(s, 0) for s in ("train", "validation", "test")], auc.get((name, "validation")),
                        auc.get((name, "test")), threshold, quality["precision"], quality["recall"], name == chosen))
-    save_model(spark, models[chosen], path)
+    save_model(spark, models[chosen], path, threshold=thresholds.get(chosen, 0.5))
     write_table(spark.createDataFrame(ms.feature_importance(models[chosen]), "feature string, importance double"), f"{path}/importance")
     write_table(spark.createDataFrame(
         report, "model string, n_train long, n_validation long, n_test long, validation_auc double, test_auc double, "

@@ -17,16 +17,17 @@ class LoadedModel:
     model: PipelineModel
     version: str
     fallback: bool
+    threshold: float  # the probability from which on class 1 is predicted
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, version: str | None = None,
-               fallback: bool = False) -> str:
+               fallback: bool = False, threshold: float = 0.5) -> str:
     """Persist the pipeline under ``path/model`` with a small metadata file; returns the version."""
     model.write().overwrite().save(os.path.join(path, "model"))
     if version is None:
         version = str(storage.mtime_seconds(spark, os.path.join(path, "model")) or "unknown")
     storage.write_text(spark, os.path.join(path, "model_meta.json"),
-                       json.dumps({"model_version": version, "fallback": fallback}))
+                       json.dumps({"model_version": version, "fallback": fallback, "threshold": threshold}))
     return version
 
 
@@ -42,4 +43,5 @@ def load_model(spark: SparkSession, path: str, version: str | None = None) -> Lo
     meta = json.loads(meta_text) if meta_text else {}
     if version is None:
         version = meta.get("model_version") or str(storage.mtime_seconds(spark, model_dir) or "unknown")
-    return LoadedModel(PipelineModel.load(model_dir), version, bool(meta.get("fallback", False)))
+    return LoadedModel(PipelineModel.load(model_dir), version, bool(meta.get("fallback", False)),
+                       float(meta.get("threshold", 0.5)))

@@ -8,6 +8,7 @@ from churnwise.operators import evaluation as ev
 from churnwise.operators.segments import BEHAVIOUR, customer_segments
 from churnwise.plans import snapshot as pn
 from churnwise.plans import training as pt
+from churnwise.sources.models import load_model
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -46,12 +47,13 @@ def test_best_threshold_against_all_thresholds(spark):
     assert ev.best_f1_threshold(df, ["model"]).first()["threshold"] == max({p for *_, p in rows}, key=lambda t: (f1(t), t))
 
 
-def test_test_labels_do_not_touch_the_choice(spark, sf001):
+def test_test_labels_do_not_touch_the_choice(spark, sf001, scratch):
     snapshot = pn.modeling_snapshot(spark, sf001)
     unseen = F.when(F.col("split") == "test", "somewhere new").otherwise(F.col("city_tier"))
     flipped = F.when(F.col("split") == "test", 1 - F.col("churn_next_60d")).otherwise(F.col("churn_next_60d"))
     snapshot = snapshot.withColumn("city_tier", unseen)
-    first = pt.select_snapshot_model(spark, snapshot).orderBy("model").toPandas()
+    first = pt.select_snapshot_model(spark, snapshot, f"{scratch}/model").orderBy("model").toPandas()
+    assert load_model(spark, f"{scratch}/model").threshold == first.threshold[first.selected].item()
     second = pt.select_snapshot_model(spark, snapshot.withColumn("churn_next_60d", flipped)).orderBy("model").toPandas()
     assert first.model.tolist() == ["boosted_trees", "logistic"] and first.selected.sum() == 1
     kept = [c for c in first.columns if not c.startswith("test_")]

@@ -138,6 +138,18 @@ def test_fallback_only_on_request_and_flagged(spark, scratch):
     assert load_model(spark, scratch + "/lenient").fallback
 
 
+def test_failed_training_saves_a_fallback_on_request(spark, sf001, scratch):
+    for name in ("order_lines", "support_tickets", "churn_labels"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(15).write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(ValueError):  # too few rows
+        pt.train_churn_model(spark, scratch)
+    assert pt.train_churn_model(spark, scratch, fallback=True, model_dir=f"{scratch}/model").count() == 0
+    loaded = load_model(spark, f"{scratch}/model")
+    assert loaded.fallback
+    rows = loaded.model.transform(training_set(spark, sf001))
+    assert rows.select(F.max(tr.model_probability(rows))).first()[0] == 0
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         load_model(spark, scratch + "/nothing-here")
