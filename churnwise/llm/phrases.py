@@ -24,7 +24,7 @@ from churnwise.llm.storage import stored
 # Pieces end at these marks; words are what blanks separate.
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 # Words that a task encodes before it writes a shard, and word places counted by one merging task.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
 BLOCK_WORDS = 1_000_000
 _CHUNK = 1 << 20
 _WORD_BUCKETS = 4096

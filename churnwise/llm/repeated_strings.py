@@ -256,4 +256,6 @@ def document_remains(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return kept.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        # A removed string can begin or end within a character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -33,7 +33,7 @@ class TokenEncoder:
     first ``cache_words`` different words that a process meets.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str = "<u4", cache_words: int = 800_000):
+    def __init__(self, tokenizer_json: str, dtype: str = "<u4", cache_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -52,12 +52,18 @@ class TokenEncoder:
         """The ids of ``text``, the same as the tokenizer gives for the whole text; none for null."""
         if not text:
             return b""
-        first, *words = _WORD_BREAK.split(text)
-        cache = self._cache
+        cache, tail = self._cache, b""
+        first, *words = text.split(" ")
         unseen = list(set(words).difference(cache))
+        # A space beside another blank is no break. Parts that show one are never cached, so they are always found here.
+        if not first or first[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in unseen):
+            first, *words = _WORD_BREAK.split(text)
+            if words and words[-1][-1].isspace():
+                tail = self._ids([" " + words.pop()])[0]
+            unseen = list(set(words).difference(cache))
         if unseen:
             cache.update(zip(unseen, self._ids([" " + w for w in unseen])))
-        ids = self._ids([first])[0] + b"".join(map(cache.__getitem__, words))
+        ids = self._ids([first])[0] + b"".join(map(cache.__getitem__, words)) + tail
         if len(cache) > self._cache_words:
             for w in unseen:
                 del cache[w]
