@@ -24,7 +24,7 @@ from churnwise.llm.storage import stored
 # Pieces end at these marks; words are what blanks separate.
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 # Words that a task encodes before it writes a shard, and word places counted by one merging task.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_500_000
 BLOCK_WORDS = 1_000_000
 _CHUNK = 1 << 20
 _WORD_BUCKETS = 4096
@@ -137,32 +137,33 @@ def _count_pairs(shards: DataFrame, bits: int, block_bits: int) -> DataFrame:
 def _merge_filters(filters: DataFrame, bits: int, block_bits: int, least: int) -> DataFrame:
     """Pairs that occur ``least`` times in all shards together.
 
-    One row per pair and shard that has it: ``place`` is the pair's place in the shard's filter of that
-    block, ``id`` a new number for it. The first of these rows also has the pair itself and its count.
+    One row per block and shard with such pairs: their ``places`` in the shard's filter of that block, and a
+    new number for each in ``ids``. A row without a shard lists the block's ``pairs`` themselves.
     """
+    pair = pa.struct([(c, pa.int64()) for c in ("id", "first", "second", "n")])
 
     def merge(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
         parts = [unpack_counts(x.as_py()) for x in table.column("filter")]
-        sizes = [len(keys) for keys, _ in parts]
         keys, totals, entry = merge_counts(
             np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
-        often = totals >= least
-        ids = (np.cumsum(often) - 1) * (1 << block_bits) + block + 1
-        rows = np.flatnonzero(often[entry])
-        place = np.concatenate([np.arange(n) for n in sizes])[rows]
-        shard = np.repeat(table.column("shard").to_numpy(), sizes)[rows]
-        entry = entry[rows]
-        leads = np.zeros(len(rows), bool)
-        leads[np.unique(entry, return_index=True)[1]] = True
-        first, second = unpermute(*join_key(block, keys[entry], bits, block_bits), bits)
-        own = [pa.array(x.astype("i8"), pa.int64(), mask=~leads) for x in (first, second, totals[entry])]
-        return pa.Table.from_arrays(
-            [*[pa.array(x, pa.int64()) for x in (shard, np.full(len(rows), block), place, ids[entry])], *own],
-            ["shard", "block", "place", "id", "first", "second", "n"])
+        often = np.flatnonzero(totals >= least)
+        ids = np.zeros(len(keys), "i8")
+        ids[often] = np.arange(len(often)) * (1 << block_bits) + block + 1
+        rows = []
+        for shard, own in zip(table.column("shard").to_pylist(), np.split(ids[entry], np.cumsum([len(k) for k, _ in parts[:-1]]))):
+            places = np.flatnonzero(own)
+            if len(places):
+                rows.append((shard, block, places.astype("i4").tobytes(), own[places].tobytes(), None))
+        first, second = unpermute(*join_key(block, keys[often], bits, block_bits), bits)
+        own = zip(ids[often].tolist(), first.tolist(), second.tolist(), totals[often].tolist())
+        rows.append((None, block, None, None, [dict(zip(("id", "first", "second", "n"), x)) for x in own]))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pair)]
+        return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["shard", "block", "places", "ids", "pairs"])
 
     return filters.groupBy("block").applyInArrow(
-        merge, "shard long, block long, place long, id long, first long, second long, n long")
+        merge, "shard long, block long, places binary, ids binary, "
+               "pairs array<struct<id: long, first: long, second: long, n: long>>")
 
 
 def _keep_frequent_pairs(bits: int, block_bits: int):
@@ -170,8 +171,8 @@ def _keep_frequent_pairs(bits: int, block_bits: int):
         grams = np.frombuffer(shard.column("grams")[0].as_py(), "i8")
         pairs = _Pairs(grams, bits, block_bits)
         ids = np.zeros(len(pairs.keys), "i8")
-        ids[pairs.block_starts[frequent.column("block").to_numpy()] + frequent.column("place").to_numpy()] = (
-            frequent.column("id").to_numpy())
+        for block, places, own in zip(*[frequent.column(c).to_pylist() for c in ("block", "places", "ids")]):
+            ids[pairs.block_starts[block] + np.frombuffer(places, "i4")] = np.frombuffer(own, "i8")
         longer = np.zeros(len(grams), "i8")
         longer[pairs.at] = ids[pairs.entry]
         return pa.Table.from_arrays([shard.column("shard"), _binary(_without_gaps(longer))], ["shard", "grams"])
@@ -211,19 +212,20 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[
         "id", "lang", F.array(F.col("word").cast("string")).alias("words"), "n", one.alias("beginnings"), one.alias("ends"))]
     total = sizes.agg(F.sum("n")).first()[0] or 0
     block_bits = (total // BLOCK_WORDS).bit_length()
-    grams = _apply(shards.select("shard", "tokens"), words.join(frequent, ["lang", "word"]).select("shard", "place", "id"),
-                   _keep_frequent_words)
+    # Each shard gets the new ids of all its words, 0 for rare ones, so these rows grow with the corpus and no faster.
+    ids = words.join(frequent.drop("n"), ["lang", "word"], "left").select("shard", "place", F.coalesce("id", F.lit(0)).alias("id"))
+    grams = _apply(shards.select("shard", "tokens"), ids, _keep_frequent_words)
     for length in range(2, longest + 1):
         bits = max((levels[-1].agg(F.max("id")).first()[0] or 1).bit_length(), block_bits, 1)
         found = stored(_merge_filters(_count_pairs(grams, bits, block_bits), bits, block_bits, least), "frequent-pairs")
         shorter = levels[-1]
         begin = shorter.select(F.col("id").alias("first"), "lang", F.col("words").alias("start"), "beginnings")
         end = shorter.select(F.col("id").alias("second"), F.element_at("words", -1).alias("last"), "ends")
-        levels.append(stored(found.where("first IS NOT NULL").join(begin, "first").join(end, "second").select(
+        levels.append(stored(found.select(F.inline("pairs")).join(begin, "first").join(end, "second").select(
             "id", "lang", F.concat("start", F.array("last")).alias("words"), "n", F.concat("beginnings", one).alias("beginnings"),
             F.concat("ends", one).alias("ends"), "first", "second"), "phrases"))
         if length < longest:
-            grams = _apply(grams, found.select("shard", "block", "place", "id"), _keep_frequent_pairs(bits, block_bits))
+            grams = _apply(grams, found.where("shard IS NOT NULL").drop("pairs"), _keep_frequent_pairs(bits, block_bits))
     return sizes, levels
 
 
