@@ -192,7 +192,8 @@ def read_documents(manifest: DataFrame) -> DataFrame:
             for row in files.to_pylist():
                 yield from _documents_of(row["file"], row["start"])
 
-    spread = manifest.select("file", "start").repartition("file")
+    # The list of files is small, so without a number all of them would be read by one task.
+    spread = manifest.select("file", "start").repartition(max(1, manifest.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
