@@ -44,15 +44,19 @@ def preparation(train: DataFrame) -> Pipeline:
     ])
 
 
+def slot_names(model: PipelineModel) -> list[str]:
+    """The snapshot column behind each slot of ``features``; a text column has one slot for each category."""
+    encoder, assembler = model.stages[-3:-1]
+    sizes = dict(zip(encoder.getOutputCols(), encoder.categorySizes))
+    return [column[2:] for column in assembler.getInputCols() for _ in range(sizes.get(column, 1))]
+
+
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     """Each feature's share in the fitted classifier: of the trees' gain, or of the absolute coefficients."""
-    encoder, assembler, classifier = model.stages[-3:]
+    classifier = model.stages[-1]
     weights = classifier.featureImportances if hasattr(classifier, "featureImportances") else classifier.coefficients
     weights = abs(weights.toArray())
-    sizes = dict(zip(encoder.getOutputCols(), encoder.categorySizes))
-    found, at = [], 0
-    for column in assembler.getInputCols():
-        width = sizes.get(column, 1)
-        found.append((column[2:], float(weights[at:at + width].sum() / (weights.sum() or 1.0))))
-        at += width
-    return found
+    found: dict[str, float] = {}
+    for column, weight in zip(slot_names(model), weights):
+        found[column] = found.get(column, 0.0) + float(weight / (weights.sum() or 1.0))
+    return list(found.items())

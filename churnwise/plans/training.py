@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnwise import config
 from churnwise.functions import scoring as S
 from churnwise.operators import evaluation as ev
+from churnwise.operators import explanations as ex
 from churnwise.operators import features as feat
 from churnwise.operators import model_selection as ms
 from churnwise.operators import scoring as sc
@@ -220,6 +221,30 @@ def snapshot_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return select_snapshot_model(spark, modeling_snapshot(spark, base_dir))
 
 
+def explain_snapshot_scores(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
+    """Fit boosted trees on the train rows of ``snapshot`` and explain the score of each of its rows.
+
+    Saves the model, the contributions and each feature's mean absolute contribution under ``path``.
+    """
+    train = _materialize(spark, snapshot.where("churn_next_60d IS NOT NULL AND split = 'train'").withColumn(
+        "label", F.col("churn_next_60d").cast("double")), "explained_train_rows")
+    prepare = ms.preparation(train.drop("label"))
+    model = prepare.setStages([*prepare.getStages(), ms.candidates()["boosted_trees"]]).fit(train)
+    train.unpersist()
+    save_model(spark, model, path)
+    nodes = spark.read.parquet(f"{path}/model/stages/*_{model.stages[-1].uid}/data")
+    write_table(ex.score_contributions(model, nodes, snapshot), f"{path}/contributions")
+    contributions = written(spark, None, f"{path}/contributions")
+    write_table(contributions.groupBy("feature").agg(
+        F.avg(F.abs("contribution")).alias("mean_absolute_contribution")), f"{path}/importance")
+    return contributions
+
+
+def churn_score_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each feature of the wide snapshot raised or lowered every customer's churn score."""
+    return explain_snapshot_scores(spark, modeling_snapshot(spark, base_dir), output_dir(spark, "score_contributions"))
+
+
 def score_with_model_dir(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
     """Score as-of features with a saved model: rounded probability, class, tier, reasons, version."""
     loaded = load_model(spark, model_dir)
