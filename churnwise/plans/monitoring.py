@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.functions import time as T
+from churnwise.operators import change_points as cp
 from churnwise.operators import drift as dr
 from churnwise.operators import features as feat
 from churnwise.operators import monitoring as mon
+from churnwise.operators import order_history as oh
 from churnwise.operators import validation as V
 from churnwise.plans.common import table
 from churnwise.plans.features import as_of_features
@@ -140,3 +142,12 @@ def serving_feature_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     return mon.serving_feature_skew(
         table(spark, base_dir, "api_requests"), table(spark, base_dir, "order_lines"), table(spark, base_dir, "support_tickets")
     )
+
+
+def metric_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which sales, request latency or the positive-prediction rate moved to a new level."""
+    orders = oh.clean_orders(table(spark, base_dir, "order_lines"), table(spark, base_dir, "customer_profiles"))
+    return cp.change_points(
+        cp.order_series(orders)
+        .union(cp.latency_series(table(spark, base_dir, "api_requests")))
+        .union(cp.positive_rate_series(table(spark, base_dir, "prediction_log"))))
