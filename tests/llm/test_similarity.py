@@ -83,6 +83,23 @@ def test_nearest_neighbours_against_brute_force(spark, monkeypatch):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_queries_go_to_few_cells_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_VECTORS", 100)
+    pick = np.random.default_rng(5)
+    asked = []
+    for groups in (20, 200):  # ten times the vectors, in groups as large as before
+        points = np.repeat(pick.standard_normal((groups, 16)) * 20, 50, axis=0) + pick.standard_normal((groups * 50, 16)) * 0.1
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+        routes = nearest._routes(nearest._valid(vectors))[16]
+        assert routes.counts.sum() == len(points) and len(routes.counts) >= groups * 50 // 100
+        reach = []
+        for q in range(0, len(points), 25):
+            bound = np.sort(((points - points[q]) ** 2).sum(1))[10]
+            reach.append(len(routes.within(points[q] @ nearest._projection(16), bound * nearest.chi_square_quantile(0.99))))
+        asked.append(np.mean(reach))
+    assert asked[1] <= 1.5 * asked[0] and asked[1] < 4
+
+
 def test_fingerprint_bit_by_bit():
     import xxhash
 
