@@ -18,8 +18,9 @@ from churnwise.operators import explanations as ex
 from churnwise.operators import features as feat
 from churnwise.operators import model_selection as ms
 from churnwise.operators import scoring as sc
+from churnwise.operators import targeting as tg
 from churnwise.operators import training as tr
-from churnwise.plans.common import output_dir, table, written
+from churnwise.plans.common import SNAPSHOT, output_dir, table, written
 from churnwise.plans.evaluation import labelled_as_of
 from churnwise.plans.features import as_of_features, training_set
 from churnwise.plans.snapshot import modeling_snapshot
@@ -245,6 +246,33 @@ def churn_score_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     return explain_snapshot_scores(spark, modeling_snapshot(spark, base_dir), output_dir(spark, "score_contributions"))
 
 
+def rank_by_uplift(outcomes: DataFrame, customers: DataFrame, orders: DataFrame, tickets: DataFrame, path: str,
+                   snapshot: _dt.date = SNAPSHOT) -> DataFrame:
+    """Learn from campaign events up to ``snapshot`` and rank all customers by what a campaign would change then.
+
+    Saves the models, the ranking and its gain on the later events under ``path``.
+    """
+    spark = outcomes.sparkSession
+    events = tg.campaign_events(outcomes)
+    known = _materialize(spark, tg.customers_on(
+        events.where(F.col("event_day") <= F.lit(snapshot)), customers, orders, tickets), "campaign_events")
+    models = tg.fit_folds(known)
+    known.unpersist()
+    for fold, model in models.items():
+        save_model(spark, model, f"{path}/fold_{fold}")
+    today = customers.select("customer_id", F.lit(snapshot).alias("day"))
+    write_table(tg.predicted_uplift(models, tg.customers_on(today, customers, orders, tickets)), f"{path}/ranking")
+    ranking = written(spark, None, f"{path}/ranking")
+    write_table(tg.gain_curve(ranking, events.where(F.col("event_day") > F.lit(snapshot))), f"{path}/gain_curve")
+    return ranking
+
+
+def campaign_targeting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All customers by how much a retention campaign would raise their chance to convert."""
+    return rank_by_uplift(*(table(spark, base_dir, name) for name in (
+        "outcome_events", "customer_profiles", "order_lines", "support_tickets")), output_dir(spark, "campaign_targeting"))
+
+
 def score_with_model_dir(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
     """Score as-of features with a saved model: rounded probability, class, tier, reasons, version."""
     loaded = load_model(spark, model_dir)
