@@ -5,12 +5,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
+from tokenizers import Tokenizer
 
 from churnwise.llm import packing, sequence_files
 from churnwise.llm.tokens import TokenEncoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 ENCODERS = {}
+TOKENIZERS = {}
 
 
 def encoder(name):
@@ -21,7 +23,9 @@ def encoder(name):
 
 
 def plain(name, text):
-    return encoder(name)._tokenizer.encode(text or "", add_special_tokens=False).ids
+    if name not in TOKENIZERS:
+        TOKENIZERS[name] = Tokenizer.from_file(tokenizer_file(name))
+    return TOKENIZERS[name].encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", FILES)
