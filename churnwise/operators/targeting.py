@@ -33,11 +33,14 @@ def campaign_events(outcomes: DataFrame) -> DataFrame:
 def customers_on(wanted: DataFrame, customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """``wanted`` (customer_id, day, ...) with profile, model features as known that day, and fold.
 
-    Rows without a profile are left out. A customer's rows all lie in one fold.
+    Rows without a profile are left out. A customer's rows all lie in one fold. Features are on a log scale, so
+    that accounts with very many orders don't lie far outside of what the models have seen.
     """
     known = customer_features_on(wanted.select("customer_id", "day").distinct(), orders, tickets)
     profiles = customers.select("customer_id", *PROFILE_COLUMNS)
-    filled = [F.coalesce(F.col(f).cast("double"), F.lit(float(config.FEATURE_DEFAULTS[f]))).alias(f) for f in config.FEATURES]
+    filled = [
+        F.log1p(F.greatest(F.coalesce(F.col(f).cast("double"), F.lit(float(config.FEATURE_DEFAULTS[f]))), F.lit(0.0))).alias(f)
+        for f in config.FEATURES]
     return wanted.join(profiles, "customer_id").join(known, ["customer_id", "day"], "left").select(
         *wanted.columns, *PROFILE_COLUMNS, *filled, F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS)).cast("int").alias("fold"))
 
