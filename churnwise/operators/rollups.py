@@ -207,6 +207,7 @@ def first_deliveries(
 ) -> DataFrame:
     """One row per ``key``: its earliest arrival, and of several at that time the earliest event.
 
+    Events without an ``event_time`` column go by arrival alone.
     The first copy is carried as one struct, which the optimizer cannot prune
     through the aggregation, so ``columns`` names what the caller reads (the key
     and arrival time are always kept) and the scan reads only those.
@@ -215,7 +216,8 @@ def first_deliveries(
         keep = list(events.columns)
     else:
         keep = [key, arrival] + [c for c in dict.fromkeys(columns) if c not in (key, arrival)]
-    first = F.min_by(F.struct(*keep), F.struct(arrival, "event_time"))
+    order = [arrival, *(c for c in events.columns if c == "event_time")]
+    first = F.min_by(F.struct(*keep), F.struct(*order))
     return events.groupBy(key).agg(first.alias("_e")).select("_e.*")
 
 
